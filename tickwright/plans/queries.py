@@ -18,13 +18,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators import analytics, candles, lifecycle, quality, reports
+from tickwright.operators import analytics, approx, candles, lifecycle, quality, reports
 from tickwright.operators.clean import clean_ticks as clean_rows
+from tickwright.plans import incremental
 from tickwright.plans.etl import processed_rows, rebuild
 from tickwright.schema import PROCESSED_SCHEMA
 from tickwright.session import new_work_path, use_utc
-from tickwright.sources.processed import read_processed, register_table, sql_over_view
-from tickwright.sources.raw import type_raw
+from tickwright.sources import payloads as payload_ops
+from tickwright.sources.processed import read_processed, register_table, sql_over_view, write_processed
+from tickwright.sources.raw import read_raw_csv, type_raw
 
 UTC = dt.timezone.utc
 
@@ -250,3 +252,82 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_text_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.symbol_text_anomalies(landed(spark, data_dir))
+
+
+# --- payloads and landing ---------------------------------------------------
+
+
+def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "ticker_payloads")
+
+
+def parse_ticker_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload_ops.parse_ticker_payloads(payloads(spark, data_dir))
+
+
+def payload_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload_ops.payload_error_report(payloads(spark, data_dir))
+
+
+def snapshot_minute_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload_ops.snapshot_minute_collisions(payloads(spark, data_dir))
+
+
+def land_ticker_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every archived response as CSV snapshots in a fresh folder; returns the landed rows."""
+    return payload_ops.land_ticker_snapshots(payloads(spark, data_dir), new_work_path(spark, "landing"))
+
+
+def hourly_collect_and_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly run: land the archived responses, then rebuild from all landed rows.
+
+    The rebuild reads the new snapshot files from the landing folder together
+    with the rows landed before, and starts only after landing has finished.
+    """
+    landing = new_work_path(spark, "landing")
+    out = new_work_path(spark, "processed")
+    payload_ops.land_ticker_snapshots(payloads(spark, data_dir), landing)
+    earlier = landed(spark, data_dir).select("symbol", "price", "timestamp")
+    landed_now = earlier.unionByName(read_raw_csv(spark, landing))
+    if rebuild(landed_now, out) is None:
+        return spark.createDataFrame([], PROCESSED_SCHEMA)
+    return read_processed(spark, out)
+
+
+# --- sketches -----------------------------------------------------------------
+
+
+def approx_distinct_symbols_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_symbols_daily(processed(spark, data_dir))
+
+
+def approx_change_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_change_percentiles(processed(spark, data_dir))
+
+
+def approx_median_price_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_median_price_daily(processed(spark, data_dir))
+
+
+def approx_top_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_active_symbols(clean(spark, data_dir), k=10)
+
+
+# --- incremental upkeep --------------------------------------------------------
+
+# Rows landed from this instant on are the new batch of the refresh job.
+REFRESH_CUTOFF = dt.datetime(2025, 2, 10, 0, 0, 0, tzinfo=UTC)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table from rows landed before the cutoff, then refresh it with the rest.
+
+    Returns the rows the refresh rebuilt (dates from the first affected one).
+    """
+    rows = landed(spark, data_dir)
+    cutoff = F.lit(REFRESH_CUTOFF)
+    table = new_work_path(spark, "processed")
+    if rebuild(rows.where(F.col("landed_at") < cutoff), table) is None:
+        write_processed(spark.createDataFrame([], PROCESSED_SCHEMA), table)
+    new_rows = rows.where(F.col("landed_at") >= cutoff)
+    return incremental.incremental_refresh(spark, table, new_rows, batch_id=f"landed>={REFRESH_CUTOFF.isoformat()}")
