@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import analytics, approx, candles, lifecycle, quality, reports
 from tickwright.operators.clean import clean_ticks as clean_rows
-from tickwright.plans import incremental
+from tickwright.plans import incremental, panels
 from tickwright.plans.etl import processed_rows, rebuild
 from tickwright.schema import PROCESSED_SCHEMA
 from tickwright.session import new_work_path, use_utc
@@ -331,3 +331,30 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         write_processed(spark.createDataFrame([], PROCESSED_SCHEMA), table)
     new_rows = rows.where(F.col("landed_at") >= cutoff)
     return incremental.incremental_refresh(spark, table, new_rows, batch_id=f"landed>={REFRESH_CUTOFF.isoformat()}")
+
+
+# --- answering logged panel requests ------------------------------------------
+
+
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "panel_requests")
+
+
+def panel_summary_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.panel_summary_answers(processed(spark, data_dir), requests(spark, data_dir))
+
+
+def panel_series_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.panel_series_answers(processed(spark, data_dir), requests(spark, data_dir))
+
+
+def panel_volatility_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.panel_volatility_answers(processed(spark, data_dir), requests(spark, data_dir))
+
+
+def panel_variation_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.panel_variation_answers(processed(spark, data_dir), requests(spark, data_dir))
+
+
+def as_of_price_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.as_of_price_at_request(processed(spark, data_dir), requests(spark, data_dir))
