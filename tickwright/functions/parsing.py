@@ -18,7 +18,6 @@ PRICE_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?
 # An ISO-8601 date-time: space or T separator, seconds required, an optional
 # fraction of up to six digits and an optional ``Z`` or ``±hh:mm`` offset.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
-_ZONE_SUFFIX = r"(?:Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def parse_price(text: Column | str) -> Column:
@@ -37,7 +36,10 @@ def parse_timestamp(text: Column | str) -> Column:
     result does not depend on the session time zone.
     """
     c = F.col(text) if isinstance(text, str) else text
-    zoned = F.when(c.rlike(_ZONE_SUFFIX), c).otherwise(F.concat(c, F.lit("Z")))
+    # Once the pattern holds, an offset is present exactly when the text ends
+    # in Z or its sixth character from the end is a sign.
+    has_zone = c.endswith("Z") | F.substring(c, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 

@@ -27,9 +27,9 @@ from tickwright.operators.series import (
 )
 
 
-def rolling_volatility(processed: DataFrame, rows: int = 24, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def rolling_volatility(processed: DataFrame, rows: int = 24, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
     """Sample standard deviation of the last ``rows`` percent changes at every tick (rows, not hours)."""
-    sdf = segment(processed.select("symbol", "timestamp", "price", "price_change_pct"), target_rows=target_rows)
+    sdf = segment(processed.select("symbol", "timestamp", "price", "price_change_pct"), target_rows=target_rows, rows_at_most=rows_at_most)
     data = with_context(sdf, rows - 1, ["timestamp", "price", "price_change_pct"])
     w = sdf.window().rowsBetween(1 - rows, 0)
     return data.select(
@@ -41,9 +41,9 @@ def rolling_volatility(processed: DataFrame, rows: int = 24, target_rows: int =
     ).where(~F.col(CTX)).drop(CTX)
 
 
-def moving_average_crossovers(processed: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def moving_average_crossovers(processed: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
     """Ticks where the price crosses its moving average, ``up`` or ``down``, compared in double."""
-    sdf = segment(processed.select("symbol", "timestamp", "price", "moving_avg"), target_rows=target_rows)
+    sdf = segment(processed.select("symbol", "timestamp", "price", "moving_avg"), target_rows=target_rows, rows_at_most=rows_at_most)
     data = with_context(sdf, 1, ["timestamp", "price", "moving_avg"])
     w = sdf.window()
     p, ma = F.col("price").cast("double"), F.col("moving_avg")
@@ -59,7 +59,7 @@ def moving_average_crossovers(processed: DataFrame, target_rows: int = DEFAULT_T
     return marked.where(~F.col(CTX) & F.col("direction").isNotNull()).drop(CTX)
 
 
-def rolling_24h_change(processed: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, lookback_us: int = DAY_US) -> DataFrame:
+def rolling_24h_change(processed: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, lookback_us: int = DAY_US, rows_at_most: int | None = None) -> DataFrame:
     """Percent change from the symbol's last price at least 24 hours earlier.
 
     An as-of lookup without a join: every tick is both a candidate, keyed at its
@@ -87,7 +87,7 @@ def rolling_24h_change(processed: DataFrame, target_rows: int = DEFAULT_TARGET_R
         "price",
     )
     both = cand.unionByName(query)
-    sdf = segment(both, ts="_k", price="_kind", target_rows=target_rows)
+    sdf = segment(both, ts="_k", price="_kind", target_rows=target_rows, rows_at_most=rows_at_most)
     w = sdf.window().rowsBetween(Window.unboundedPreceding, 0)
     local = sdf.df.select("symbol", SEG, "_kind", "timestamp", "price", F.max("_cand").over(w).alias("_ref"))
     carry = segment_carry(sdf, {"_carry": (F.max("_cand"), "max")})
@@ -103,13 +103,13 @@ def rolling_24h_change(processed: DataFrame, target_rows: int = DEFAULT_TARGET_R
     )
 
 
-def max_drawdown(processed: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def max_drawdown(processed: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
     """Per symbol, the largest percent fall from the running peak, with that peak and trough.
 
     Infinite prices are left out. Ties go to the first row in series order.
     """
     finite = processed.where(F.col("price") != F.lit(float("inf"))).select("symbol", "timestamp", "price")
-    sdf = segment(finite, target_rows=target_rows)
+    sdf = segment(finite, target_rows=target_rows, rows_at_most=rows_at_most)
     w = sdf.window().rowsBetween(Window.unboundedPreceding, 0)
     local = sdf.df.select("symbol", SEG, "timestamp", "price", F.max("price").over(w).alias("_peak_local"))
     carry = segment_carry(sdf, {"_peak_before": (F.max("price"), "max")})
@@ -177,7 +177,7 @@ def _ema_segment(alpha: float):
 
 
 def exponential_moving_average(
-    processed: DataFrame, periods: int = 5, target_rows: int = DEFAULT_TARGET_ROWS
+    processed: DataFrame, periods: int = 5, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None
 ) -> DataFrame:
     """EMA of price per symbol with alpha = 2 / (periods + 1), seeded with the first price.
 
@@ -186,7 +186,7 @@ def exponential_moving_average(
     infinite price anywhere before it (which keeps the EMA infinite) is carried.
     """
     alpha = 2.0 / (periods + 1)
-    sdf = segment(processed.select("symbol", "timestamp", "price"), target_rows=target_rows)
+    sdf = segment(processed.select("symbol", "timestamp", "price"), target_rows=target_rows, rows_at_most=rows_at_most)
     data = with_context(sdf, EMA_CONTEXT_ROWS, ["timestamp", "price"])
     carry = segment_carry(sdf, {"_inf_before": (F.max(F.col("price") == F.lit(float("inf"))), "max")})
     data = join_carry(data, carry, "symbol", ["_inf_before"]).select(

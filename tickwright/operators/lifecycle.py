@@ -39,10 +39,10 @@ def stale_symbols(clean: DataFrame, max_quiet_hours: float = 24.0) -> DataFrame:
     )
 
 
-def series_gaps(processed: DataFrame, min_gap_hours: float = 2.0, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def series_gaps(processed: DataFrame, min_gap_hours: float = 2.0, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
     """Holes longer than ``min_gap_hours`` between consecutive distinct timestamps of a symbol."""
     instants = processed.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp").distinct()
-    sdf = segment(instants, price=None, target_rows=target_rows)
+    sdf = segment(instants, price=None, target_rows=target_rows, rows_at_most=rows_at_most)
     rows = with_context(sdf, 1, ["timestamp"])
     prev = F.lag("timestamp").over(sdf.window())
     gaps = rows.select("symbol", prev.alias("gap_start"), F.col("timestamp").alias("gap_end"), CTX).where(
@@ -54,7 +54,7 @@ def series_gaps(processed: DataFrame, min_gap_hours: float = 2.0, target_rows: i
     )
 
 
-def halted_periods(landed: DataFrame, quote: str = "USDT", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def halted_periods(landed: DataFrame, quote: str = "USDT", target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
     """Runs of consecutive zero-price ticks per symbol (the exchange quotes 0 while halted).
 
     Considers quoted rows with a parsed time and a price that is a non-negative
@@ -69,7 +69,7 @@ def halted_periods(landed: DataFrame, quote: str = "USDT", target_rows: int = DE
         .where(F.col("timestamp").isNotNull() & (F.col("price") >= 0) & ~F.isnan("price"))
         .withColumn("_zero", (F.col("price") == 0).cast("long"))
     )
-    sdf = segment(rows, target_rows=target_rows)
+    sdf = segment(rows, target_rows=target_rows, rows_at_most=rows_at_most)
     w = sdf.window()
     local = sdf.df.select(
         "symbol",

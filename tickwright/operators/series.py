@@ -69,6 +69,7 @@ def segment(
     ts: str = "timestamp",
     price: str | None = "price",
     target_rows: int = DEFAULT_TARGET_ROWS,
+    rows_at_most: int | None = None,
 ) -> Segmented:
     """Tag rows with a segment of their symbol's series.
 
@@ -76,7 +77,13 @@ def segment(
     width that gives them segments of about that size; it is checkpointed to
     the shared checkpoint folder so the plan does not recompute it. Rows with a
     NULL time come first in a series, so for split symbols they form segment -1.
+    ``rows_at_most`` is an upper bound on the input rows when one is known
+    cheaply; at or below ``target_rows`` no symbol can need splitting, and the
+    aggregate is skipped.
     """
+    if rows_at_most is not None and rows_at_most <= target_rows:
+        tagged = df.withColumn(SEG, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
+        return Segmented(tagged, None, key, ts, price)
     us = F.unix_micros(F.col(ts))
     stats = (
         df.groupBy(key)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.operators.clean import clean_ticks
@@ -18,8 +18,13 @@ log = logging.getLogger(__name__)
 
 
 def processed_rows(landed: DataFrame, periods: int = 5, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """The processed rows of landed text rows (symbol, price, timestamp), as a plan."""
-    return add_indicators(clean_ticks(landed), periods=periods, target_rows=target_rows)
+    """The processed rows of landed text rows (symbol, price, timestamp), as a plan.
+
+    The landed row count (a scan that reads no column) bounds the valid ticks,
+    so small inputs skip the search for symbols that need splitting.
+    """
+    bound = landed.count()
+    return add_indicators(clean_ticks(landed), periods=periods, target_rows=target_rows, rows_at_most=bound)
 
 
 def rebuild(
@@ -31,7 +36,7 @@ def rebuild(
 ) -> int | None:
     """Full rebuild of the processed table at ``out_path`` from landed text rows.
 
-    Logs the raw row count (observed during the run, no extra scan). When there
+    Logs the raw row count (a scan that reads no column). When there
     is no raw row or no valid tick it writes nothing, so the previous table
     stays. Rows the cleaning drops can be set aside at ``quarantine_path``.
     Returns the raw row count, or None when nothing was written.
@@ -39,11 +44,9 @@ def rebuild(
     if clean_ticks(landed).isEmpty():
         log.warning("no valid tick in the landed rows; the processed table is left as it was")
         return None
-    observation = Observation("raw_rows")
-    observed = landed.observe(observation, F.count(F.lit(1)).alias("raw_rows"))
-    processed = add_indicators(clean_ticks(observed), periods=periods, target_rows=target_rows)
+    raw_rows = landed.count()
+    processed = add_indicators(clean_ticks(landed), periods=periods, target_rows=target_rows, rows_at_most=raw_rows)
     write_processed(processed, out_path)
-    raw_rows = observation.get.get("raw_rows")
     log.info("processed table rebuilt from %s raw rows", raw_rows)
     if quarantine_path is not None and {"source_file", "landed_at"} <= set(landed.columns):
         quarantine_bad_rows(landed).write.mode("overwrite").parquet(quarantine_path)

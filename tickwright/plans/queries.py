@@ -56,6 +56,11 @@ def processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return processed_rows(landed(spark, data_dir))
 
 
+def _rows_at_most(spark: SparkSession, data_dir: str) -> int:
+    """Landed row count: an upper bound on valid ticks, read without reading a column."""
+    return landed(spark, data_dir).count()
+
+
 # --- sources and cleaning -------------------------------------------------
 
 
@@ -192,23 +197,23 @@ def intraday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_volatility_24(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rolling_volatility(processed(spark, data_dir), rows=24)
+    return analytics.rolling_volatility(processed(spark, data_dir), rows=24, rows_at_most=_rows_at_most(spark, data_dir))
 
 
 def rolling_24h_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rolling_24h_change(processed(spark, data_dir))
+    return analytics.rolling_24h_change(processed(spark, data_dir), rows_at_most=2 * _rows_at_most(spark, data_dir))
 
 
 def exponential_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.exponential_moving_average(processed(spark, data_dir), periods=5)
+    return analytics.exponential_moving_average(processed(spark, data_dir), periods=5, rows_at_most=_rows_at_most(spark, data_dir))
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.moving_average_crossovers(processed(spark, data_dir))
+    return analytics.moving_average_crossovers(processed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.max_drawdown(processed(spark, data_dir))
+    return analytics.max_drawdown(processed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
 
 
 # --- lifecycle and quality --------------------------------------------------
@@ -223,11 +228,11 @@ def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.series_gaps(processed(spark, data_dir), min_gap_hours=2.0)
+    return lifecycle.series_gaps(processed(spark, data_dir), min_gap_hours=2.0, rows_at_most=_rows_at_most(spark, data_dir))
 
 
 def halted_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.halted_periods(landed(spark, data_dir))
+    return lifecycle.halted_periods(landed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
 
 
 def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
