@@ -36,3 +36,27 @@ def clean_ticks(raw: DataFrame, quote: str = "USDT", timestamp_is_text: bool = T
         .select("symbol", ts.alias("timestamp"), parse_price("price").alias("price"))
         .transform(filter_valid_price)
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named raw_ticks) for the valid ticks.
+# A text that DuckDB cannot hold as a float but that is a number (too large or
+# too small) follows the float rules: infinity above the range, 0 below it.
+CLEAN_TICKS_SQL = r"""
+WITH parsed AS (
+  SELECT symbol,
+         CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+              THEN CAST(CASE WHEN regexp_matches(timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN timestamp ELSE timestamp || 'Z' END AS TIMESTAMPTZ)
+         END AS timestamp,
+         NULLIF(regexp_extract(price, '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|[+-]?NaN)\s*$', 1), '') AS txt
+  FROM raw_ticks
+  WHERE suffix(symbol, 'USDT')
+), typed AS (
+  SELECT symbol, timestamp,
+         COALESCE(TRY_CAST(txt AS FLOAT),
+                  CASE WHEN TRY_CAST(txt AS DOUBLE) > 1 THEN CAST('inf' AS FLOAT)
+                       WHEN TRY_CAST(txt AS DOUBLE) < -1 THEN CAST('-inf' AS FLOAT)
+                       WHEN TRY_CAST(txt AS DOUBLE) IS NOT NULL THEN CAST(0 AS FLOAT) END) AS price
+  FROM parsed
+)
+SELECT symbol, timestamp, price FROM typed WHERE price > 0 AND NOT isnan(price)
+"""

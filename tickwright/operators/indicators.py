@@ -18,6 +18,7 @@ from tickwright.operators.series import (
     segment,
     with_context,
 )
+from tickwright.operators.clean import CLEAN_TICKS_SQL
 from tickwright.schema import PROCESSED_COLUMNS
 
 
@@ -55,3 +56,22 @@ def add_indicators(
         pct_change("price", "previous_price").alias("price_change_pct"),
         utc_date("timestamp").alias("date"),
     ).select(*PROCESSED_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, over a view named raw_ticks) for the processed rows.
+PROCESSED_ROWS_SQL = (
+    "WITH clean AS ("
+    + CLEAN_TICKS_SQL
+    + r"""), windowed AS (
+  SELECT symbol, timestamp, price,
+         AVG(CAST(price AS DOUBLE)) OVER (PARTITION BY symbol ORDER BY timestamp ASC NULLS FIRST, price ASC
+                                          ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS moving_avg,
+         LAG(price) OVER (PARTITION BY symbol ORDER BY timestamp ASC NULLS FIRST, price ASC) AS previous_price
+  FROM clean
+)
+SELECT symbol, timestamp, price, moving_avg, previous_price,
+       CAST(CAST(price - previous_price AS FLOAT) AS DOUBLE) / CAST(previous_price AS DOUBLE) * 100 AS price_change_pct,
+       CAST(timezone('UTC', timestamp) AS DATE) AS date
+FROM windowed
+"""
+)

@@ -199,3 +199,11 @@ def rank_within(df: DataFrame, by: list[str], order: list[Column], k: int, rank_
     """Keep the first ``k`` rows of each group of ``by`` in ``order``, numbered from 1."""
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+# Reference SQL (DuckDB dialect) for per-symbol stats, given processed rows as a CTE named processed.
+SYMBOL_STATS_SQL_BODY = """
+SELECT symbol, AVG(CAST(price AS DOUBLE)) AS avg_price,
+       MAX(price_change_pct) AS max_change, MIN(price_change_pct) AS min_change
+FROM processed GROUP BY symbol
+"""

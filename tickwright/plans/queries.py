@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators import analytics, approx, candles, lifecycle, quality, reports
+from tickwright.operators import analytics, approx, candles, correlation, lifecycle, quality, reports
 from tickwright.operators.clean import clean_ticks as clean_rows
 from tickwright.plans import incremental, panels
 from tickwright.plans.etl import processed_rows, rebuild
@@ -363,3 +363,7 @@ def panel_variation_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_of_price_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.as_of_price_at_request(processed(spark, data_dir), requests(spark, data_dir))
+
+
+def correlation_to_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.correlation_to_reference(processed(spark, data_dir), FLAGSHIP)
