@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators import analytics, anomaly, approx, candles, correlation, lifecycle, quality, reports
+from tickwright.operators import analytics, anomaly, approx, candles, correlation, direction, lifecycle, quality, reports
 from tickwright.operators.clean import clean_ticks as clean_rows
 from tickwright.plans import incremental, panels
 from tickwright.plans.etl import processed_rows, rebuild
@@ -371,3 +371,7 @@ def correlation_to_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_jump_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.price_jumps(processed(spark, data_dir))
+
+
+def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return direction.next_move_predictions(processed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
