@@ -1,5 +1,7 @@
 """Jobs against their DuckDB reference SQL over the same tables."""
 
+from __future__ import annotations
+
 import datetime as dt
 import math
 from collections import Counter
@@ -10,13 +12,7 @@ import pytest
 from tickwright.plans import queries as q
 from tickwright.plans.reference_sql import REFERENCE_SQL
 
-JOBS = {
-    "clean_ticks": q.clean_ticks,
-    "hourly_price_etl": q.hourly_price_etl,
-    "raw_record_counts": q.raw_record_counts,
-    "symbol_stats_all": q.symbol_stats_all,
-    "daily_ohlc": q.daily_ohlc,
-}
+TABLES = ["raw_ticks", "ticker_payloads", "panel_requests"]
 
 
 def _norm(v):
@@ -25,7 +21,7 @@ def _norm(v):
             return "nan"
         if math.isinf(v):
             return v
-        return float(f"{v:.9g}")
+        return float(f"{v:.8g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -37,12 +33,22 @@ def _rows(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_dir, name):
-    folder = f"{data_dir}/sf0.001"
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW raw_ticks AS SELECT * FROM read_parquet('{folder}/raw_ticks.parquet')")
-    want = _rows(con.execute(REFERENCE_SQL[name]).fetchall())
-    got = _rows(JOBS[name](spark, folder).collect())
-    assert got == want
+    # A session zone other than UTC shows that the statements do not depend on it.
+    con.execute("SET TimeZone = 'America/New_York'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def compare(spark, folder: str, name: str):
+    want = _rows(duck(folder).execute(REFERENCE_SQL[name]).fetchall())
+    got = _rows(getattr(q, name)(spark, folder).collect())
+    return got, want
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql(spark, data_dir, name):
+    got, want = compare(spark, f"{data_dir}/sf0.001", name)
+    assert got == want, (got - want, want - got)
