@@ -375,3 +375,7 @@ def price_jump_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return direction.next_move_predictions(processed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
+
+
+def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.correlated_symbol_groups(processed(spark, data_dir))
