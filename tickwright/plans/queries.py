@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators import analytics, anomaly, approx, candles, correlation, direction, lifecycle, quality, reports
+from tickwright.operators import analytics, anomaly, approx, candles, clusters, correlation, direction, lifecycle, quality, reports
 from tickwright.operators.clean import clean_ticks as clean_rows
 from tickwright.plans import incremental, panels
 from tickwright.plans.etl import processed_rows, rebuild
@@ -379,3 +379,7 @@ def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlated_symbol_groups(processed(spark, data_dir))
+
+
+def symbol_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.symbol_return_clusters(processed(spark, data_dir))
