@@ -18,7 +18,6 @@ from tickwright.functions.timeparts import DAY_US
 from tickwright.operators.series import (
     CTX,
     DEFAULT_TARGET_ROWS,
-    HOT,
     SEG,
     join_carry,
     segment,
@@ -201,5 +200,4 @@ __all__ = [
     "rolling_24h_change",
     "max_drawdown",
     "exponential_moving_average",
-    "HOT",
 ]

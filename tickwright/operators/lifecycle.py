@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.parsing import has_quote, parse_price, parse_timestamp
-from tickwright.functions.timeparts import DAY_US, HOUR_US, utc_date
+from tickwright.functions.timeparts import HOUR_US, utc_date
 from tickwright.operators.series import (
     CTX,
     DEFAULT_TARGET_ROWS,
@@ -95,4 +95,4 @@ def halted_periods(landed: DataFrame, quote: str = "USDT", target_rows: int = DE
     )
 
 
-__all__ = ["symbol_lifecycle", "stale_symbols", "series_gaps", "halted_periods", "DAY_US"]
+__all__ = ["symbol_lifecycle", "stale_symbols", "series_gaps", "halted_periods"]

@@ -30,7 +30,7 @@ HOT = "_hot"
 
 # Segments of a split symbol aim at this many rows: enough to amortise the
 # context rows, small enough for one task to sort in memory.
-DEFAULT_TARGET_ROWS = 2_000_000
+DEFAULT_TARGET_ROWS = 4_000_000
 
 # The split-symbol table has at most rows / target_rows entries; it is broadcast
 # only below this many rows and joined normally above.
