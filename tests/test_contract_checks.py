@@ -93,3 +93,23 @@ def test_landing_keeps_every_element_of_the_winning_captures(spark, folder):
             want[(key, r.symbol, r.price, r.captured_at)] += 1
     got = Counter((r.snapshot, r.symbol, r.price, r.timestamp) for r in landed.collect())
     assert got == want
+
+
+def test_ema_matches_the_recurrence_in_series_order(spark, folder):
+    import datetime as dt
+
+    rows = q.processed(spark, folder).select("symbol", "timestamp", "price").collect()
+    by_symbol = {}
+    for r in rows:
+        by_symbol.setdefault(r.symbol, []).append((r.timestamp is not None, r.timestamp or dt.datetime.min, r.price))
+    want = Counter()
+    for sym, ticks in by_symbol.items():
+        ema = None
+        for _, ts, p in sorted(ticks):
+            ema = p if ema is None else (1 / 3) * p + (1 - 1 / 3) * ema
+            want[(sym, ts, p, float(f"{ema:.10g}"))] += 1
+    got = Counter(
+        (r.symbol, r.timestamp or dt.datetime.min, r.price, float(f"{r.ema:.10g}"))
+        for r in q.exponential_moving_average(spark, folder).collect()
+    )
+    assert got == want

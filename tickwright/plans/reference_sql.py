@@ -314,6 +314,61 @@ WHERE (q.range_start IS NULL AND q.range_end IS NULL)
                                AND (q.range_end IS NULL OR p.timestamp <= q.range_end))"""
 )
 
+PROCESSED_SLICE_SQL = _over_processed(f" SELECT * FROM processed WHERE symbol = '{FLAGSHIP}' AND {_IN_RANGE}")
+
+MOVING_AVERAGE_CROSSOVERS_SQL = _over_processed(
+    f""" , steps AS (
+  SELECT symbol, timestamp, price, moving_avg,
+         LAG(CAST(price AS DOUBLE)) OVER ({_SERIES}) AS prev_price,
+         LAG(moving_avg) OVER ({_SERIES}) AS prev_avg
+  FROM processed)
+SELECT symbol, timestamp, price, moving_avg,
+       CASE WHEN prev_price <= prev_avg AND CAST(price AS DOUBLE) > moving_avg THEN 'up'
+            WHEN prev_price >= prev_avg AND CAST(price AS DOUBLE) < moving_avg THEN 'down' END AS direction
+FROM steps
+WHERE (prev_price <= prev_avg AND CAST(price AS DOUBLE) > moving_avg)
+   OR (prev_price >= prev_avg AND CAST(price AS DOUBLE) < moving_avg)"""
+)
+
+# Archived responses, one row per payload_id, with whether the body is one complete JSON array.
+_PAYLOADS = """
+WITH p AS (SELECT DISTINCT ON (payload_id) * FROM ticker_payloads ORDER BY payload_id),
+b AS (
+  SELECT *, payload IS NOT NULL AND json_valid(payload) AS complete,
+         payload IS NOT NULL AND json_valid(payload) AND json_type(TRY_CAST(payload AS JSON)) = 'ARRAY' AS is_array
+  FROM p)
+"""
+
+_PRICE_OK = r"regexp_matches(json_extract_string(e, '$.price'), '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|[+-]?NaN)\s*$')"
+
+PARSE_TICKER_PAYLOADS_SQL = _PAYLOADS + """
+SELECT payload_id, captured_at, json_extract_string(e, '$.symbol') AS symbol, json_extract_string(e, '$.price') AS price
+FROM (SELECT payload_id, captured_at, unnest(from_json(CAST(payload AS JSON), '["JSON"]')) AS e FROM b WHERE is_array)"""
+
+PAYLOAD_ERROR_REPORT_SQL = _PAYLOADS + f"""
+SELECT payload_id, captured_at, http_status,
+       CASE WHEN payload IS NULL THEN 'null_body' WHEN is_array THEN 'array' WHEN complete THEN 'not_array' ELSE 'malformed' END AS state,
+       CASE WHEN is_array THEN CAST(json_array_length(TRY_CAST(payload AS JSON)) AS INTEGER) END AS elements,
+       CASE WHEN is_array THEN CAST(len(list_filter(from_json(TRY_CAST(payload AS JSON), '["JSON"]'),
+                                                    lambda e: NOT COALESCE({_PRICE_OK}, false))) AS INTEGER) END AS bad_elements
+FROM b"""
+
+_CAPTURES = _PAYLOADS + """
+, c AS (
+  SELECT payload_id, captured_at, payload, strftime(timezone('UTC', captured_at), '%Y%m%dT%H%M') AS snapshot
+  FROM b WHERE is_array AND json_array_length(payload) >= 1)
+"""
+
+SNAPSHOT_MINUTE_COLLISIONS_SQL = _CAPTURES + """
+SELECT snapshot, COUNT(*) AS captures, arg_max(payload_id, (captured_at, payload_id)) AS kept_payload_id
+FROM c GROUP BY snapshot HAVING COUNT(*) >= 2"""
+
+LAND_TICKER_SNAPSHOTS_SQL = _CAPTURES + """
+, w AS (SELECT snapshot, arg_max(payload_id, (captured_at, payload_id)) AS kept FROM c GROUP BY snapshot)
+SELECT c.snapshot, json_extract_string(e, '$.symbol') AS symbol, json_extract_string(e, '$.price') AS price, c.captured_at AS timestamp
+FROM (SELECT c.*, unnest(from_json(CAST(c.payload AS JSON), '["JSON"]')) AS e FROM c) c
+JOIN w ON c.snapshot = w.snapshot AND c.payload_id = w.kept"""
+
 REFERENCE_SQL = {
     "clean_ticks": CLEAN_TICKS_SQL,
     "hourly_price_etl": PROCESSED_ROWS_SQL,
@@ -351,4 +406,10 @@ REFERENCE_SQL = {
     "panel_summary_answers": PANEL_SUMMARY_ANSWERS_SQL,
     "as_of_price_at_request": AS_OF_PRICE_AT_REQUEST_SQL,
     "panel_series_answers": PANEL_SERIES_ANSWERS_SQL,
+    "processed_slice": PROCESSED_SLICE_SQL,
+    "moving_average_crossovers": MOVING_AVERAGE_CROSSOVERS_SQL,
+    "parse_ticker_payloads": PARSE_TICKER_PAYLOADS_SQL,
+    "payload_error_report": PAYLOAD_ERROR_REPORT_SQL,
+    "snapshot_minute_collisions": SNAPSHOT_MINUTE_COLLISIONS_SQL,
+    "land_ticker_snapshots": LAND_TICKER_SNAPSHOTS_SQL,
 }
