@@ -68,3 +68,16 @@ def test_csv_stream_counts_each_file_once(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     files = intake.landed_csv_stream(spark, root)
     assert {"source_file", "landed_at"} <= set(files.columns)
+
+
+def test_runs_do_not_overlap(spark):
+    from tickwright.plans.lock import RunInProgress, exclusive_run
+
+    lock = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/processed.lock"
+    with exclusive_run(spark, lock):
+        with pytest.raises(RunInProgress):
+            with exclusive_run(spark, lock):
+                pass
+    with exclusive_run(spark, lock):
+        assert os.path.exists(lock)
+    assert not os.path.exists(lock)

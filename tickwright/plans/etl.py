@@ -10,6 +10,8 @@ from tickwright.operators.clean import clean_ticks
 from tickwright.operators.indicators import add_indicators
 from tickwright.operators.quality import quarantine_bad_rows
 from tickwright.operators.series import DEFAULT_TARGET_ROWS
+from tickwright.plans.lock import exclusive_run
+from tickwright.sources.payloads import land_ticker_snapshots
 from tickwright.sources.processed import read_processed, write_processed
 from tickwright.sources.raw import read_raw_csv
 
@@ -61,3 +63,21 @@ def run_etl(spark: SparkSession, raw_path: str, out_path: str, periods: int = 5)
     if rebuild(landed, out_path, periods=periods) is None:
         return None
     return read_processed(spark, out_path)
+
+
+def hourly_run(spark: SparkSession, payloads: DataFrame, landing_path: str, out_path: str, earlier: DataFrame | None = None) -> DataFrame | None:
+    """The hourly run: land archived responses as snapshots, then rebuild from every landed row.
+
+    Landing finishes before the rebuild starts, the rebuild reads the landing
+    folder (plus ``earlier`` landed rows kept elsewhere, if given), and a lock
+    beside the output keeps runs from overlapping. Returns the processed table,
+    or None when nothing valid was landed.
+    """
+    with exclusive_run(spark, f"{out_path.rstrip('/')}.lock"):
+        land_ticker_snapshots(payloads, landing_path)
+        landed = read_raw_csv(spark, landing_path)
+        if earlier is not None:
+            landed = earlier.select("symbol", "price", "timestamp").unionByName(landed)
+        if rebuild(landed, out_path) is None:
+            return None
+    return read_processed(spark, out_path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickwright.operators import analytics, anomaly, approx, candles, clusters, correlation, direction, lifecycle, quality, reports
 from tickwright.operators.clean import clean_ticks as clean_rows
 from tickwright.plans import incremental, panels
-from tickwright.plans.etl import processed_rows, rebuild
+from tickwright.plans.etl import hourly_run, processed_rows, rebuild
 from tickwright.schema import PROCESSED_SCHEMA
 from tickwright.session import new_work_path, use_utc
 from tickwright.sources import payloads as payload_ops
@@ -287,16 +287,14 @@ def hourly_collect_and_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly run: land the archived responses, then rebuild from all landed rows.
 
     The rebuild reads the new snapshot files from the landing folder together
-    with the rows landed before, and starts only after landing has finished.
+    with the rows landed before, starts only after landing has finished, and
+    holds a lock so that runs never overlap.
     """
     landing = new_work_path(spark, "landing")
     out = new_work_path(spark, "processed")
-    payload_ops.land_ticker_snapshots(payloads(spark, data_dir), landing)
-    earlier = landed(spark, data_dir).select("symbol", "price", "timestamp")
-    landed_now = earlier.unionByName(read_raw_csv(spark, landing))
-    if rebuild(landed_now, out) is None:
-        return spark.createDataFrame([], PROCESSED_SCHEMA)
-    return read_processed(spark, out)
+    earlier = landed(spark, data_dir)
+    result = hourly_run(spark, payloads(spark, data_dir), landing, out, earlier=earlier)
+    return result if result is not None else spark.createDataFrame([], PROCESSED_SCHEMA)
 
 
 # --- sketches -----------------------------------------------------------------
