@@ -113,3 +113,16 @@ def test_ema_matches_the_recurrence_in_series_order(spark, folder):
         for r in q.exponential_moving_average(spark, folder).collect()
     )
     assert got == want
+
+
+def test_collect_and_process_equals_rebuild_over_all_landed_rows(spark, folder):
+    from tickwright.plans.etl import processed_rows
+    from tickwright.sources.payloads import LANDED_TIME_FORMAT, landed_snapshot_rows
+
+    snapshots = landed_snapshot_rows(q.payloads(spark, folder)).select(
+        "symbol", "price", F.date_format("timestamp", LANDED_TIME_FORMAT).alias("timestamp")
+    )
+    every = q.landed(spark, folder).select("symbol", "price", "timestamp").unionByName(snapshots)
+    want = processed_rows(every)
+    got = q.hourly_collect_and_process(spark, folder)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
