@@ -117,10 +117,10 @@ def test_ema_matches_the_recurrence_in_series_order(spark, folder):
 
 def test_collect_and_process_equals_rebuild_over_all_landed_rows(spark, folder):
     from tickwright.plans.etl import processed_rows
-    from tickwright.sources.payloads import LANDED_TIME_FORMAT, landed_snapshot_rows
+    from tickwright.sources.payloads import landed_snapshot_rows
 
     snapshots = landed_snapshot_rows(q.payloads(spark, folder)).select(
-        "symbol", "price", F.date_format("timestamp", LANDED_TIME_FORMAT).alias("timestamp")
+        "symbol", "price", F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSSxxx").alias("timestamp")
     )
     every = q.landed(spark, folder).select("symbol", "price", "timestamp").unionByName(snapshots)
     want = processed_rows(every)

@@ -72,3 +72,18 @@ def test_quote_suffix(spark):
     df = spark.createDataFrame([(s,) for s in symbols], "s string")
     got = [r[0] for r in df.select(has_quote("s")).collect()]
     assert got == [True, True, False, False, False, False, False, False]
+
+
+def test_utc_texts_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from tickwright.functions.timeparts import utc_minute_key, utc_text
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        t = dt.datetime(2025, 6, 11, 4, 0, 17, 123, tzinfo=dt.timezone.utc)
+        row = spark.createDataFrame([(t,)], "t timestamp").select(utc_minute_key("t").alias("k"), utc_text("t").alias("x")).first()
+        assert row.k == "20250611T0400"
+        assert row.x == "2025-06-11 04:00:17.000123+00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
