@@ -153,7 +153,7 @@ def _ema_segment(alpha: float):
     keep = 1.0 - alpha
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["timestamp", "price"], na_position="first", kind="mergesort")
+        pdf = pdf.sort_values(["_us", "price"], na_position="first", kind="mergesort")
         prices = pdf["price"].to_numpy(dtype=np.float64)
         out = np.empty(len(prices), dtype=np.float64)
         ema = prices[0] if len(prices) else 0.0
@@ -189,7 +189,13 @@ def exponential_moving_average(
     data = with_context(sdf, EMA_CONTEXT_ROWS, ["timestamp", "price"])
     carry = segment_carry(sdf, {"_inf_before": (F.max(F.col("price") == F.lit(float("inf"))), "max")})
     data = join_carry(data, carry, "symbol", ["_inf_before"]).select(
-        "symbol", SEG, "timestamp", "price", CTX, F.col("_inf_before").cast("boolean").alias("_inf_before")
+        "symbol",
+        SEG,
+        "timestamp",
+        F.unix_micros("timestamp").alias("_us"),
+        "price",
+        CTX,
+        F.col("_inf_before").cast("boolean").alias("_inf_before"),
     )
     return data.groupBy("symbol", SEG).applyInPandas(_ema_segment(alpha), EMA_SCHEMA)
 
