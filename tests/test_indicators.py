@@ -46,3 +46,14 @@ def test_single_shuffle_for_both_windows(spark):
     plan = processed_rows(raw_frame(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 1
     assert "Python" not in plan
+
+
+def test_single_indicator_operators_agree_with_the_full_set(spark):
+    from tickwright.operators.indicators import moving_average, previous_price
+
+    clean = clean_ticks(raw_frame(spark))
+    full = add_indicators(clean)
+    ma = moving_average(clean)
+    prev = previous_price(clean)
+    assert ma.exceptAll(full.select("symbol", "timestamp", "price", "moving_avg")).count() == 0
+    assert prev.exceptAll(full.select("symbol", "timestamp", "price", "previous_price")).count() == 0

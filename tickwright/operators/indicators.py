@@ -75,3 +75,22 @@ SELECT symbol, timestamp, price, moving_avg, previous_price,
 FROM windowed
 """
 )
+
+
+def moving_average(clean: DataFrame, periods: int = 5, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Clean ticks with ``moving_avg``: the mean of the row and up to ``periods - 1`` rows before it."""
+    sdf = segment(clean.select("symbol", "timestamp", "price"), target_rows=target_rows)
+    rows = with_context(sdf, max(periods - 1, 1), ["timestamp", "price"])
+    frame = sdf.window().rowsBetween(1 - periods, 0)
+    return rows.select("symbol", "timestamp", "price", F.avg("price").over(frame).alias("moving_avg"), CTX).where(
+        ~F.col(CTX)
+    ).drop(CTX)
+
+
+def previous_price(clean: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Clean ticks with ``previous_price``: the price of the symbol's preceding valid tick."""
+    sdf = segment(clean.select("symbol", "timestamp", "price"), target_rows=target_rows)
+    rows = with_context(sdf, 1, ["timestamp", "price"])
+    return rows.select(
+        "symbol", "timestamp", "price", F.lag("price").over(sdf.window()).alias("previous_price"), CTX
+    ).where(~F.col(CTX)).drop(CTX)
