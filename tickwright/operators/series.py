@@ -19,7 +19,7 @@ Series order is timestamp ascending with NULL first, then price ascending.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterable, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,11 +170,6 @@ def segment_carry(sdf: Segmented, aggregates: dict[str, tuple[Column, str]]) ->
     )
 
 
-def drop_work_columns(df: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
-    names = {SEG, CTX, HOT, *extra}
-    return df.select(*[c for c in df.columns if c not in names])
-
-
 def join_carry(rows: DataFrame, carry: DataFrame | None, key: str, names: Sequence[str]) -> DataFrame:
     """Attach each segment's carry (NULL for unsplit symbols and first segments)."""
     if carry is None:

@@ -26,7 +26,7 @@ from tickwright.schema import PROCESSED_SCHEMA
 from tickwright.session import new_work_path, use_utc
 from tickwright.sources import payloads as payload_ops
 from tickwright.sources.processed import read_processed, register_table, sql_over_view, write_processed
-from tickwright.sources.raw import read_raw_csv, type_raw
+from tickwright.sources.raw import read_landed_table, read_raw_csv, type_raw
 
 UTC = dt.timezone.utc
 
@@ -44,7 +44,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of landed raw rows."""
-    return _table(spark, data_dir, "raw_ticks")
+    use_utc(spark)
+    return read_landed_table(spark, f"{data_dir.rstrip('/')}/raw_ticks.parquet")
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +245,10 @@ def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_bad_rows(landed(spark, data_dir))
+    """Write the rejected rows, with their reasons, to a table of their own and return it."""
+    out = new_work_path(spark, "quarantine")
+    quality.quarantine_bad_rows(landed(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def raw_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
