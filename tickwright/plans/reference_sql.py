@@ -369,6 +369,62 @@ SELECT c.snapshot, json_extract_string(e, '$.symbol') AS symbol, json_extract_st
 FROM (SELECT c.*, unnest(from_json(CAST(c.payload AS JSON), '["JSON"]')) AS e FROM c) c
 JOIN w ON c.snapshot = w.snapshot AND c.payload_id = w.kept"""
 
+_REQ_RANGE = """((q.range_start IS NULL AND q.range_end IS NULL)
+     OR (p.timestamp IS NOT NULL AND (q.range_start IS NULL OR p.timestamp >= q.range_start)
+                                 AND (q.range_end IS NULL OR p.timestamp <= q.range_end)))"""
+
+PANEL_VARIATION_ANSWERS_SQL = _over_processed(
+    f""" , req AS (SELECT DISTINCT * FROM panel_requests WHERE panel = 'variation'),
+m AS (
+  SELECT q.request_id, p.price, p.price_change_pct,
+         ROW_NUMBER() OVER (PARTITION BY q.request_id ORDER BY p.timestamp ASC NULLS FIRST, p.price ASC) AS first_rn,
+         ROW_NUMBER() OVER (PARTITION BY q.request_id ORDER BY p.timestamp DESC NULLS LAST, p.price DESC,
+                            (CASE WHEN p.previous_price = p.price THEN 1 ELSE 0 END) DESC) AS last_rn,
+         COUNT(*) OVER (PARTITION BY q.request_id) AS n
+  FROM req q JOIN processed p ON p.symbol = q.symbol WHERE {_REQ_RANGE}),
+a AS (
+  SELECT l.request_id, l.price_change_pct AS last_change_pct,
+         CASE WHEN l.n = 1 THEN 0.0
+              ELSE (CAST(l.price AS DOUBLE) - CAST(f.price AS DOUBLE)) / CAST(f.price AS DOUBLE) * 100 END AS period_change_pct
+  FROM m l JOIN m f ON l.request_id = f.request_id AND f.first_rn = 1 WHERE l.last_rn = 1)
+SELECT q.request_id, a.last_change_pct, a.period_change_pct FROM req q LEFT JOIN a ON q.request_id = a.request_id"""
+)
+
+PANEL_VOLATILITY_ANSWERS_SQL = _over_processed(
+    f""" , req AS (SELECT DISTINCT * FROM panel_requests WHERE panel = 'volatility'),
+v AS (
+  SELECT q.request_id, p.symbol, {_stddev('p.price_change_pct')} AS volatility
+  FROM req q JOIN processed p ON {_REQ_RANGE}
+  GROUP BY q.request_id, p.symbol)
+SELECT request_id, rank, symbol, volatility FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY volatility DESC NULLS LAST, symbol) AS INTEGER) AS rank FROM v)
+WHERE rank <= 10"""
+)
+
+CORRELATION_TO_FLAGSHIP_SQL = _over_processed(
+    f""" , candles AS (
+  SELECT symbol, date_trunc('hour', timezone('UTC', timestamp)) AS hour_start,
+         arg_max(price, (timestamp, price)) AS close
+  FROM processed WHERE timestamp IS NOT NULL GROUP BY ALL),
+steps AS (
+  SELECT symbol, hour_start, close,
+         LAG(hour_start) OVER (PARTITION BY symbol ORDER BY hour_start) AS prev_hour,
+         LAG(close) OVER (PARTITION BY symbol ORDER BY hour_start) AS prev_close
+  FROM candles),
+returns AS (
+  SELECT symbol, hour_start, (CAST(close AS DOUBLE) - CAST(prev_close AS DOUBLE)) / CAST(prev_close AS DOUBLE) * 100 AS ret
+  FROM steps WHERE prev_hour = hour_start - INTERVAL 1 HOUR),
+finite AS (SELECT * FROM returns WHERE isfinite(ret)),
+paired AS (
+  SELECT s.symbol, s.ret AS x, f.ret AS y
+  FROM finite s JOIN finite f ON f.symbol = '{FLAGSHIP}' AND f.hour_start = s.hour_start),
+stats AS (
+  SELECT symbol, COUNT(*) AS hours, CORR(x, y) AS c, VAR_SAMP(x) AS vx, VAR_SAMP(y) AS vy FROM paired GROUP BY symbol)
+SELECT s.symbol, COALESCE(t.hours, 0) AS hours,
+       CASE WHEN t.hours >= 3 AND t.vx > 0 AND t.vy > 0 THEN (CASE WHEN s.symbol = '{FLAGSHIP}' THEN 1.0 ELSE t.c END) END AS correlation
+FROM (SELECT DISTINCT symbol FROM candles) s LEFT JOIN stats t ON s.symbol = t.symbol"""
+)
+
 REFERENCE_SQL = {
     "clean_ticks": CLEAN_TICKS_SQL,
     "hourly_price_etl": PROCESSED_ROWS_SQL,
@@ -412,4 +468,7 @@ REFERENCE_SQL = {
     "payload_error_report": PAYLOAD_ERROR_REPORT_SQL,
     "snapshot_minute_collisions": SNAPSHOT_MINUTE_COLLISIONS_SQL,
     "land_ticker_snapshots": LAND_TICKER_SNAPSHOTS_SQL,
+    "panel_variation_answers": PANEL_VARIATION_ANSWERS_SQL,
+    "panel_volatility_answers": PANEL_VOLATILITY_ANSWERS_SQL,
+    "correlation_to_flagship": CORRELATION_TO_FLAGSHIP_SQL,
 }
