@@ -26,9 +26,15 @@ from tickwright.operators.series import (
 )
 
 
-def rolling_volatility(processed: DataFrame, rows: int = 24, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
+def rolling_volatility(
+    processed: DataFrame,
+    rows: int = 24,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    rows_at_most: int | None = None,
+) -> DataFrame:
     """Sample standard deviation of the last ``rows`` percent changes at every tick (rows, not hours)."""
-    sdf = segment(processed.select("symbol", "timestamp", "price", "price_change_pct"), target_rows=target_rows, rows_at_most=rows_at_most)
+    cols = processed.select("symbol", "timestamp", "price", "price_change_pct")
+    sdf = segment(cols, target_rows=target_rows, rows_at_most=rows_at_most)
     data = with_context(sdf, rows - 1, ["timestamp", "price", "price_change_pct"])
     w = sdf.window().rowsBetween(1 - rows, 0)
     return data.select(
@@ -40,9 +46,14 @@ def rolling_volatility(processed: DataFrame, rows: int = 24, target_rows: int =
     ).where(~F.col(CTX)).drop(CTX)
 
 
-def moving_average_crossovers(processed: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
+def moving_average_crossovers(
+    processed: DataFrame,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    rows_at_most: int | None = None,
+) -> DataFrame:
     """Ticks where the price crosses its moving average, ``up`` or ``down``, compared in double."""
-    sdf = segment(processed.select("symbol", "timestamp", "price", "moving_avg"), target_rows=target_rows, rows_at_most=rows_at_most)
+    cols = processed.select("symbol", "timestamp", "price", "moving_avg")
+    sdf = segment(cols, target_rows=target_rows, rows_at_most=rows_at_most)
     data = with_context(sdf, 1, ["timestamp", "price", "moving_avg"])
     w = sdf.window()
     p, ma = F.col("price").cast("double"), F.col("moving_avg")
@@ -58,7 +69,12 @@ def moving_average_crossovers(processed: DataFrame, target_rows: int = DEFAULT_T
     return marked.where(~F.col(CTX) & F.col("direction").isNotNull()).drop(CTX)
 
 
-def rolling_24h_change(processed: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, lookback_us: int = DAY_US, rows_at_most: int | None = None) -> DataFrame:
+def rolling_24h_change(
+    processed: DataFrame,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    lookback_us: int = DAY_US,
+    rows_at_most: int | None = None,
+) -> DataFrame:
     """Percent change from the symbol's last price at least 24 hours earlier.
 
     An as-of lookup without a join: every tick is both a candidate, keyed at its
@@ -102,7 +118,11 @@ def rolling_24h_change(processed: DataFrame, target_rows: int = DEFAULT_TARGET_R
     )
 
 
-def max_drawdown(processed: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
+def max_drawdown(
+    processed: DataFrame,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    rows_at_most: int | None = None,
+) -> DataFrame:
     """Per symbol, the largest percent fall from the running peak, with that peak and trough.
 
     Infinite prices are left out. Ties go to the first row in series order.

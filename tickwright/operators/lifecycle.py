@@ -39,7 +39,12 @@ def stale_symbols(clean: DataFrame, max_quiet_hours: float = 24.0) -> DataFrame:
     )
 
 
-def series_gaps(processed: DataFrame, min_gap_hours: float = 2.0, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
+def series_gaps(
+    processed: DataFrame,
+    min_gap_hours: float = 2.0,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    rows_at_most: int | None = None,
+) -> DataFrame:
     """Holes longer than ``min_gap_hours`` between consecutive distinct timestamps of a symbol."""
     instants = processed.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp").distinct()
     sdf = segment(instants, price=None, target_rows=target_rows, rows_at_most=rows_at_most)
@@ -54,7 +59,12 @@ def series_gaps(processed: DataFrame, min_gap_hours: float = 2.0, target_rows: i
     )
 
 
-def halted_periods(landed: DataFrame, quote: str = "USDT", target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
+def halted_periods(
+    landed: DataFrame,
+    quote: str = "USDT",
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    rows_at_most: int | None = None,
+) -> DataFrame:
     """Runs of consecutive zero-price ticks per symbol (the exchange quotes 0 while halted).
 
     Considers quoted rows with a parsed time and a price that is a non-negative

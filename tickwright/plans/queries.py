@@ -18,7 +18,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators import analytics, anomaly, approx, candles, clusters, correlation, direction, lifecycle, quality, reports
+from tickwright.operators import (
+    analytics,
+    anomaly,
+    approx,
+    candles,
+    clusters,
+    correlation,
+    direction,
+    lifecycle,
+    quality,
+    reports,
+)
 from tickwright.operators.clean import clean_ticks as clean_rows
 from tickwright.plans import incremental, panels
 from tickwright.plans.etl import hourly_run, processed_rows, rebuild
@@ -38,6 +49,7 @@ ALERT_THRESHOLD_PCT = 5.0
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one archive table of ``data_dir`` in a UTC session."""
     use_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -49,6 +61,7 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid USDT ticks of the landed archive, as a plan."""
     return clean_rows(landed(spark, data_dir))
 
 
@@ -66,14 +79,17 @@ def _rows_at_most(spark: SparkSession, data_dir: str) -> int:
 
 
 def read_raw_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row as (symbol, price text, parsed capture time), malformed times NULL."""
     return type_raw(landed(spark, data_dir))
 
 
 def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid USDT ticks: quote filter, float price, and no missing, NaN, zero or negative prices."""
     return clean(spark, data_dir)
 
 
 def raw_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per landed file, before any filter, as the job logs them."""
     return quality.raw_record_counts(landed(spark, data_dir))
 
 
@@ -120,46 +136,57 @@ def top_avg_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_stats_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: average price and largest moves up and down, for every symbol."""
     return reports.symbol_stats(processed(spark, data_dir))
 
 
 def volatility_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: sample deviation of percent change within the panel week."""
     return reports.volatility(processed(spark, data_dir), PANEL_START, PANEL_END)
 
 
 def dashboard_volatility_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility panel: the ten most volatile symbols within the panel week."""
     return reports.top_by_volatility(processed(spark, data_dir), PANEL_START, PANEL_END)
 
 
 def price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Max and min stat panels: the flagship's highest and lowest price in the panel week."""
     return reports.price_range(processed(spark, data_dir), FLAGSHIP, PANEL_START, PANEL_END)
 
 
 def latest_price_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-price gauge: every symbol's newest price within the panel week."""
     return reports.latest_price(processed(spark, data_dir), PANEL_START, PANEL_END)
 
 
 def dashboard_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary panel: the flagship's max, min and newest price in the panel week."""
     return reports.symbol_summary(processed(spark, data_dir), FLAGSHIP, PANEL_START, PANEL_END)
 
 
 def dashboard_symbol_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's symbol variable: distinct symbols with a positive price."""
     return reports.distinct_symbols(processed(spark, data_dir))
 
 
 def dashboard_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-series panel: the flagship's price and moving average in the panel week, in time order."""
     return reports.price_series(processed(spark, data_dir), FLAGSHIP, PANEL_START, PANEL_END)
 
 
 def dashboard_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variation stat: per symbol, the newest tick's change and the first-to-last change in the panel week."""
     return reports.variation(processed(spark, data_dir), PANEL_START, PANEL_END)
 
 
 def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert list: processed ticks whose absolute change reaches the alert threshold."""
     return reports.price_alerts(processed(spark, data_dir), ALERT_THRESHOLD_PCT)
 
 
 def preview_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick look at ten processed rows."""
     return reports.preview(processed(spark, data_dir))
 
 
@@ -167,30 +194,37 @@ def preview_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly open, high, low, close and tick count per symbol."""
     return candles.hourly_candles(processed(spark, data_dir))
 
 
 def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute candles per symbol; the densely polled flagship dominates."""
     return candles.minute_candles(processed(spark, data_dir))
 
 
 def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily candles per symbol and UTC date."""
     return candles.daily_ohlc(processed(spark, data_dir))
 
 
 def daily_symbol_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and UTC date: ticks, average price, largest moves and volatility."""
     return candles.daily_symbol_stats(processed(spark, data_dir))
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC date, the ten biggest gainers and losers from open to close."""
     return candles.daily_top_movers(processed(spark, data_dir))
 
 
 def daily_top_volatile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC date, the ten most volatile symbols."""
     return candles.daily_top_volatile(processed(spark, data_dir))
 
 
 def intraday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute change by UTC hour of day: when the market moves."""
     return candles.intraday_hour_profile(processed(spark, data_dir))
 
 
@@ -198,22 +232,29 @@ def intraday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_volatility_24(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rolling_volatility(processed(spark, data_dir), rows=24, rows_at_most=_rows_at_most(spark, data_dir))
+    """At every tick, the deviation of the symbol's last 24 changes."""
+    bound = _rows_at_most(spark, data_dir)
+    return analytics.rolling_volatility(processed(spark, data_dir), rows=24, rows_at_most=bound)
 
 
 def rolling_24h_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every tick, the change from the symbol's last price at least 24 hours earlier."""
     return analytics.rolling_24h_change(processed(spark, data_dir), rows_at_most=2 * _rows_at_most(spark, data_dir))
 
 
 def exponential_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.exponential_moving_average(processed(spark, data_dir), periods=5, rows_at_most=_rows_at_most(spark, data_dir))
+    """At every tick, the symbol's 5-period exponential moving average."""
+    bound = _rows_at_most(spark, data_dir)
+    return analytics.exponential_moving_average(processed(spark, data_dir), periods=5, rows_at_most=bound)
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks where the price crosses its moving average, up or down."""
     return analytics.moving_average_crossovers(processed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the largest fall from a running peak."""
     return analytics.max_drawdown(processed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
 
 
@@ -221,26 +262,33 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: first and last tick, tick count and active days (listings and delistings)."""
     return lifecycle.symbol_lifecycle(clean(spark, data_dir))
 
 
 def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols whose last tick is more than a day older than the feed's newest."""
     return lifecycle.stale_symbols(clean(spark, data_dir))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.series_gaps(processed(spark, data_dir), min_gap_hours=2.0, rows_at_most=_rows_at_most(spark, data_dir))
+    """Holes longer than two hours in each symbol's series."""
+    bound = _rows_at_most(spark, data_dir)
+    return lifecycle.series_gaps(processed(spark, data_dir), min_gap_hours=2.0, rows_at_most=bound)
 
 
 def halted_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of zero-price ticks per symbol, as the exchange quotes while halted."""
     return lifecycle.halted_periods(landed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
 
 
 def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid ticks with their number of copies."""
     return quality.dedupe_ticks(clean(spark, data_dir))
 
 
 def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instants where a symbol carries more than one distinct price."""
     return quality.natural_key_conflicts(clean(spark, data_dir))
 
 
@@ -252,14 +300,17 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: rows kept, dropped and repeated, for data-quality monitoring."""
     return quality.raw_file_quality(landed(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ticks that landed more than two hours after their capture."""
     return quality.late_arrivals(landed(spark, data_dir), max_delay_hours=2.0)
 
 
 def symbol_text_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbol spellings dropped only for their case or surrounding white space."""
     return quality.symbol_text_anomalies(landed(spark, data_dir))
 
 
@@ -267,18 +318,22 @@ def symbol_text_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of fetched ticker responses."""
     return _table(spark, data_dir, "ticker_payloads")
 
 
 def parse_ticker_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of every response body that is one complete JSON array."""
     return payload_ops.parse_ticker_payloads(payloads(spark, data_dir))
 
 
 def payload_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per response: whether its body is a price array, and how many elements are unusable."""
     return payload_ops.payload_error_report(payloads(spark, data_dir))
 
 
 def snapshot_minute_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute keys captured more than once, and which capture lands."""
     return payload_ops.snapshot_minute_collisions(payloads(spark, data_dir))
 
 
@@ -305,18 +360,22 @@ def hourly_collect_and_process(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_symbols_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct symbols per UTC date."""
     return approx.approx_distinct_symbols_daily(processed(spark, data_dir))
 
 
 def approx_change_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, approximate 50th, 90th and 99th percentiles of absolute change, for alert thresholds."""
     return approx.approx_change_percentiles(processed(spark, data_dir))
 
 
 def approx_median_price_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and UTC date, the approximate median price."""
     return approx.approx_median_price_daily(processed(spark, data_dir))
 
 
 def approx_top_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten symbols with the most valid ticks, from one pass."""
     return approx.approx_top_active_symbols(clean(spark, data_dir), k=10)
 
 
@@ -344,44 +403,55 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of dashboard panel requests."""
     return _table(spark, data_dir, "panel_requests")
 
 
 def panel_summary_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every logged summary, price-range and current-price request."""
     return panels.panel_summary_answers(processed(spark, data_dir), requests(spark, data_dir))
 
 
 def panel_series_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every logged series request: its rows in range."""
     return panels.panel_series_answers(processed(spark, data_dir), requests(spark, data_dir))
 
 
 def panel_volatility_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every logged volatility request: its top ten symbols."""
     return panels.panel_volatility_answers(processed(spark, data_dir), requests(spark, data_dir))
 
 
 def panel_variation_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every logged variation request."""
     return panels.panel_variation_answers(processed(spark, data_dir), requests(spark, data_dir))
 
 
 def as_of_price_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each logged request naming a symbol, its last known price at the request time."""
     return panels.as_of_price_at_request(processed(spark, data_dir), requests(spark, data_dir))
 
 
 def correlation_to_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, correlation of hourly returns with the flagship's."""
     return correlation.correlation_to_reference(processed(spark, data_dir), FLAGSHIP)
 
 
 def price_jump_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks whose change lies outside the symbol's normal range."""
     return anomaly.price_jumps(processed(spark, data_dir))
 
 
 def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of whether each symbol's next tick goes up."""
     return direction.next_move_predictions(processed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
 
 
 def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of symbols linked through strongly correlated hourly returns."""
     return correlation.correlated_symbol_groups(processed(spark, data_dir))
 
 
 def symbol_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of symbols with alike daily return profiles."""
     return clusters.symbol_return_clusters(processed(spark, data_dir))
