@@ -455,3 +455,8 @@ def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of symbols with alike daily return profiles."""
     return clusters.symbol_return_clusters(processed(spark, data_dir))
+
+
+def symbol_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and delistings between consecutive usable ticker responses."""
+    return payload_ops.symbol_listing_changes(payloads(spark, data_dir))

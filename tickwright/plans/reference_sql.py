@@ -425,6 +425,24 @@ SELECT s.symbol, COALESCE(t.hours, 0) AS hours,
 FROM (SELECT DISTINCT symbol FROM candles) s LEFT JOIN stats t ON s.symbol = t.symbol"""
 )
 
+SYMBOL_LISTING_CHANGES_SQL = _PAYLOADS + """
+, caps AS (
+  SELECT payload_id, captured_at, payload, ROW_NUMBER() OVER (ORDER BY captured_at, payload_id) AS n
+  FROM b WHERE is_array AND json_array_length(TRY_CAST(payload AS JSON)) >= 1),
+held AS (
+  SELECT DISTINCT n, json_extract_string(e, '$.symbol') AS symbol
+  FROM (SELECT n, unnest(from_json(TRY_CAST(payload AS JSON), '["JSON"]')) AS e FROM caps)
+  WHERE json_extract_string(e, '$.symbol') IS NOT NULL),
+listed AS (
+  SELECT h.symbol, 'listed' AS event, h.n FROM held h
+  WHERE h.n > 1 AND NOT EXISTS (SELECT 1 FROM held p WHERE p.n = h.n - 1 AND p.symbol = h.symbol)),
+delisted AS (
+  SELECT p.symbol, 'delisted' AS event, p.n + 1 AS n FROM held p
+  WHERE p.n < (SELECT MAX(n) FROM caps)
+    AND NOT EXISTS (SELECT 1 FROM held h WHERE h.n = p.n + 1 AND h.symbol = p.symbol))
+SELECT x.symbol, x.event, c.captured_at, c.payload_id
+FROM (SELECT * FROM listed UNION ALL SELECT * FROM delisted) x JOIN caps c ON c.n = x.n"""
+
 REFERENCE_SQL = {
     "clean_ticks": CLEAN_TICKS_SQL,
     "hourly_price_etl": PROCESSED_ROWS_SQL,
@@ -471,4 +489,5 @@ REFERENCE_SQL = {
     "panel_variation_answers": PANEL_VARIATION_ANSWERS_SQL,
     "panel_volatility_answers": PANEL_VOLATILITY_ANSWERS_SQL,
     "correlation_to_flagship": CORRELATION_TO_FLAGSHIP_SQL,
+    "symbol_listing_changes": SYMBOL_LISTING_CHANGES_SQL,
 }
