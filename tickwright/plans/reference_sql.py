@@ -443,6 +443,38 @@ delisted AS (
 SELECT x.symbol, x.event, c.captured_at, c.payload_id
 FROM (SELECT * FROM listed UNION ALL SELECT * FROM delisted) x JOIN caps c ON c.n = x.n"""
 
+LATEST_PRICES_SQL = _over_clean(
+    """ , ranked AS (
+  SELECT symbol, timestamp, price,
+         ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY timestamp DESC NULLS LAST, price DESC) AS rn
+  FROM clean)
+SELECT symbol, timestamp, price FROM ranked WHERE rn = 1"""
+)
+
+# Valid timed ticks kept by the 7-day lateness rule: a tick is dropped when its
+# time is more than 7 days before the newest tick time of the files that arrived
+# before its file, files arriving in (landed_at, source_file) order.
+_KEPT_BY_LATENESS = _JUDGED + """
+, ticks AS (
+  SELECT source_file, landed_at, symbol, ts AS timestamp, p AS price
+  FROM typed WHERE quoted AND p > 0 AND NOT isnan(p) AND ts IS NOT NULL),
+files AS (
+  SELECT source_file, MAX(MAX(timestamp)) OVER (ORDER BY MIN(landed_at), source_file
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM ticks GROUP BY source_file),
+kept AS (
+  SELECT t.symbol, t.timestamp, t.price FROM ticks t JOIN files f ON t.source_file = f.source_file
+  WHERE f.prior IS NULL OR t.timestamp >= f.prior - INTERVAL 7 DAYS)
+"""
+
+STREAM_DEDUPE_TICKS_SQL = _KEPT_BY_LATENESS + "SELECT DISTINCT symbol, timestamp, price FROM kept"
+
+STREAM_HOURLY_CANDLES_SQL = _KEPT_BY_LATENESS + """
+SELECT symbol, date_trunc('hour', timezone('UTC', timestamp)) AS hour_start,
+       arg_min(price, (timestamp, price)) AS open, MAX(price) AS high, MIN(price) AS low,
+       arg_max(price, (timestamp, price)) AS close, COUNT(*) AS ticks
+FROM kept GROUP BY ALL"""
+
 REFERENCE_SQL = {
     "clean_ticks": CLEAN_TICKS_SQL,
     "hourly_price_etl": PROCESSED_ROWS_SQL,
@@ -490,4 +522,12 @@ REFERENCE_SQL = {
     "panel_volatility_answers": PANEL_VOLATILITY_ANSWERS_SQL,
     "correlation_to_flagship": CORRELATION_TO_FLAGSHIP_SQL,
     "symbol_listing_changes": SYMBOL_LISTING_CHANGES_SQL,
+    "upsert_latest_prices": LATEST_PRICES_SQL,
+    "stream_latest_prices": LATEST_PRICES_SQL,
+    "stream_clean_ticks": CLEAN_TICKS_SQL,
+    "stream_file_row_counts": RAW_RECORD_COUNTS_SQL,
+    "stream_payload_landing": LAND_TICKER_SNAPSHOTS_SQL,
+    "stream_quarantine_rows": QUARANTINE_BAD_ROWS_SQL,
+    "stream_dedupe_ticks": STREAM_DEDUPE_TICKS_SQL,
+    "stream_hourly_candles": STREAM_HOURLY_CANDLES_SQL,
 }
