@@ -1,8 +1,8 @@
 """Reference SQL in the DuckDB dialect for the jobs of :mod:`tickwright.plans.queries`.
 
 The statements run over views named after the archive tables (raw_ticks,
-ticker_payloads, panel_requests); calendar parts are taken in UTC whatever the
-session's time zone. Each states what its job
+ticker_payloads, panel_requests); calendar parts are taken in UTC and time
+differences in epoch microseconds, whatever the session's time zone. Each states what its job
 returns, independently of how the job computes it; the tests run both and
 compare. Dashboard statements use the same panel defaults as the jobs.
 
@@ -175,7 +175,7 @@ ROLLING_24H_CHANGE_SQL = _over_processed(
 ref_time AS (
   SELECT a.symbol, a.timestamp, a.price, b.timestamp AS ref_ts
   FROM timed a ASOF LEFT JOIN (SELECT DISTINCT symbol, timestamp FROM timed) b
-    ON a.symbol = b.symbol AND a.timestamp - INTERVAL 24 HOURS >= b.timestamp),
+    ON a.symbol = b.symbol AND epoch_us(a.timestamp) - 86400000000 >= epoch_us(b.timestamp)),
 ref_price AS (SELECT symbol, timestamp AS ref_ts, MAX(price) AS ref_price FROM timed GROUP BY ALL)
 SELECT r.symbol, r.timestamp, r.price, p.ref_price,
        (CAST(r.price AS DOUBLE) - CAST(p.ref_price AS DOUBLE)) / CAST(p.ref_price AS DOUBLE) * 100 AS change_24h_pct
@@ -200,8 +200,8 @@ SERIES_GAPS_SQL = _over_processed(
 steps AS (
   SELECT symbol, LAG(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp) AS gap_start, timestamp AS gap_end
   FROM instants)
-SELECT symbol, gap_start, gap_end, epoch_us(gap_end - gap_start) / 3600000000.0 AS gap_hours
-FROM steps WHERE gap_start IS NOT NULL AND epoch_us(gap_end - gap_start) > 2 * 3600000000"""
+SELECT symbol, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS gap_hours
+FROM steps WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) > 2 * 3600000000"""
 )
 
 SYMBOL_LIFECYCLE_SQL = _over_clean(
@@ -213,8 +213,8 @@ FROM clean GROUP BY symbol"""
 STALE_SYMBOLS_SQL = _over_clean(
     """ , last AS (SELECT symbol, MAX(timestamp) AS last_seen FROM clean WHERE timestamp IS NOT NULL GROUP BY symbol),
 newest AS (SELECT MAX(last_seen) AS t FROM last)
-SELECT symbol, last_seen, epoch_us((SELECT t FROM newest) - last_seen) / 3600000000.0 AS hours_stale
-FROM last WHERE epoch_us((SELECT t FROM newest) - last_seen) > 24 * 3600000000"""
+SELECT symbol, last_seen, (epoch_us((SELECT t FROM newest)) - epoch_us(last_seen)) / 3600000000.0 AS hours_stale
+FROM last WHERE (epoch_us((SELECT t FROM newest)) - epoch_us(last_seen)) > 24 * 3600000000"""
 )
 
 DEDUPE_TICKS_SQL = _over_clean(" SELECT symbol, timestamp, price, COUNT(*) AS copies FROM clean GROUP BY ALL")
@@ -224,9 +224,9 @@ NATURAL_KEY_CONFLICTS_SQL = _over_clean(
 FROM clean WHERE timestamp IS NOT NULL GROUP BY ALL HAVING COUNT(DISTINCT price) >= 2"""
 )
 
-# Landed rows judged one by one: the parsed time, the typed price and the quote test.
-_JUDGED = r"""
-WITH judged AS (
+# Landed rows checked one by one: the parsed time, the typed price and the quote test.
+_TYPED_ROWS = r"""
+WITH checked AS (
   SELECT r.*,
          CASE WHEN regexp_full_match(r.timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
               THEN CAST(CASE WHEN regexp_matches(r.timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN r.timestamp ELSE r.timestamp || 'Z' END AS TIMESTAMPTZ)
@@ -239,11 +239,11 @@ WITH judged AS (
                      CASE WHEN TRY_CAST(txt AS DOUBLE) > 1 THEN CAST('inf' AS FLOAT)
                           WHEN TRY_CAST(txt AS DOUBLE) < -1 THEN CAST('-inf' AS FLOAT)
                           WHEN TRY_CAST(txt AS DOUBLE) IS NOT NULL THEN CAST(0 AS FLOAT) END) AS p
-  FROM judged
+  FROM checked
 )
 """
 
-QUARANTINE_BAD_ROWS_SQL = _JUDGED + """
+QUARANTINE_BAD_ROWS_SQL = _TYPED_ROWS + """
 SELECT source_file, landed_at, symbol, price, timestamp, reason FROM (
   SELECT *, CASE WHEN symbol IS NULL THEN 'no_symbol'
                  WHEN NOT quoted THEN 'other_quote'
@@ -253,7 +253,7 @@ SELECT source_file, landed_at, symbol, price, timestamp, reason FROM (
                  WHEN ts IS NULL THEN 'bad_time' END AS reason
   FROM typed) WHERE reason IS NOT NULL"""
 
-RAW_FILE_QUALITY_SQL = _JUDGED + """
+RAW_FILE_QUALITY_SQL = _TYPED_ROWS + """
 , flagged AS (SELECT *, quoted AND p > 0 AND NOT isnan(p) AS valid FROM typed),
 dist AS (SELECT source_file, COUNT(*) AS n FROM (SELECT DISTINCT source_file, landed_at, symbol, price, timestamp FROM raw_ticks) GROUP BY source_file)
 SELECT f.source_file, MIN(landed_at) AS landed_at, COUNT(*) AS raw_rows,
@@ -264,11 +264,11 @@ SELECT f.source_file, MIN(landed_at) AS landed_at, COUNT(*) AS raw_rows,
        COUNT(*) - MAX(d.n) AS repeated_rows
 FROM flagged f JOIN dist d ON f.source_file = d.source_file GROUP BY f.source_file"""
 
-LATE_ARRIVALS_SQL = _JUDGED + """
-SELECT source_file, symbol, ts AS timestamp, landed_at, epoch_us(landed_at - ts) / 3600000000.0 AS delay_hours
-FROM typed WHERE quoted AND p > 0 AND NOT isnan(p) AND ts IS NOT NULL AND epoch_us(landed_at - ts) > 2 * 3600000000"""
+LATE_ARRIVALS_SQL = _TYPED_ROWS + """
+SELECT source_file, symbol, ts AS timestamp, landed_at, (epoch_us(landed_at) - epoch_us(ts)) / 3600000000.0 AS delay_hours
+FROM typed WHERE quoted AND p > 0 AND NOT isnan(p) AND ts IS NOT NULL AND (epoch_us(landed_at) - epoch_us(ts)) > 2 * 3600000000"""
 
-HALTED_PERIODS_SQL = _JUDGED + """
+HALTED_PERIODS_SQL = _TYPED_ROWS + """
 , rows_ AS (
   SELECT symbol, ts, p, CASE WHEN p = 0 THEN 1 ELSE 0 END AS z,
          ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY ts, p) AS rn
@@ -413,7 +413,7 @@ steps AS (
   FROM candles),
 returns AS (
   SELECT symbol, hour_start, (CAST(close AS DOUBLE) - CAST(prev_close AS DOUBLE)) / CAST(prev_close AS DOUBLE) * 100 AS ret
-  FROM steps WHERE prev_hour = hour_start - INTERVAL 1 HOUR),
+  FROM steps WHERE epoch_us(prev_hour) = epoch_us(hour_start) - 3600000000),
 finite AS (SELECT * FROM returns WHERE isfinite(ret)),
 paired AS (
   SELECT s.symbol, s.ret AS x, f.ret AS y
@@ -454,7 +454,7 @@ SELECT symbol, timestamp, price FROM ranked WHERE rn = 1"""
 # Valid timed ticks kept by the 7-day lateness rule: a tick is dropped when its
 # time is more than 7 days before the newest tick time of the files that arrived
 # before its file, files arriving in (landed_at, source_file) order.
-_KEPT_BY_LATENESS = _JUDGED + """
+_KEPT_BY_LATENESS = _TYPED_ROWS + """
 , ticks AS (
   SELECT source_file, landed_at, symbol, ts AS timestamp, p AS price
   FROM typed WHERE quoted AND p > 0 AND NOT isnan(p) AND ts IS NOT NULL),
@@ -464,7 +464,7 @@ files AS (
   FROM ticks GROUP BY source_file),
 kept AS (
   SELECT t.symbol, t.timestamp, t.price FROM ticks t JOIN files f ON t.source_file = f.source_file
-  WHERE f.prior IS NULL OR t.timestamp >= f.prior - INTERVAL 7 DAYS)
+  WHERE f.prior IS NULL OR epoch_us(t.timestamp) >= epoch_us(f.prior) - 7 * 86400000000)
 """
 
 STREAM_DEDUPE_TICKS_SQL = _KEPT_BY_LATENESS + "SELECT DISTINCT symbol, timestamp, price FROM kept"
