@@ -81,3 +81,15 @@ def test_runs_do_not_overlap(spark):
     with exclusive_run(spark, lock):
         assert os.path.exists(lock)
     assert not os.path.exists(lock)
+
+
+def test_command_line_runs_a_catalog_job(spark, data_dir):
+    from tickwright.cli import main
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/counts"
+    assert main(["job", "raw_record_counts", f"{data_dir}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    root = _landing()
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/processed"
+    assert main(["etl", root, table]) == 0
+    assert read_processed(spark, table).count() == 3
