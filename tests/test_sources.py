@@ -91,5 +91,8 @@ def test_command_line_runs_a_catalog_job(spark, data_dir):
     assert spark.read.parquet(out).count() > 0
     root = _landing()
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/processed"
-    assert main(["etl", root, table]) == 0
+    rejected = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/quarantine"
+    assert main(["etl", root, table, "--quarantine", rejected]) == 0
     assert read_processed(spark, table).count() == 3
+    reasons = sorted(r.reason for r in spark.read.parquet(rejected).collect())
+    assert reasons == ["bad_price", "bad_time", "other_quote"]

@@ -2,7 +2,8 @@
 
 Commands:
 
-* ``etl RAW OUT``: rebuild the processed table at OUT from every landed CSV below RAW.
+* ``etl RAW OUT [--quarantine Q]``: rebuild the processed table at OUT from every landed CSV
+  below RAW, setting rejected rows aside at Q.
 * ``hourly PAYLOADS RAW OUT``: land archived responses (Parquet at PAYLOADS) as snapshots
   below RAW, then rebuild OUT; one run at a time.
 * ``job NAME DATA_DIR OUT``: run a catalog job of :mod:`tickwright.plans.queries` over the
@@ -30,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     etl = sub.add_parser("etl", help="rebuild the processed table from landed CSV files")
     etl.add_argument("raw")
     etl.add_argument("out")
+    etl.add_argument("--quarantine", help="where to set aside rejected rows with their reasons")
     hourly = sub.add_parser("hourly", help="land archived responses, then rebuild")
     hourly.add_argument("payloads")
     hourly.add_argument("raw")
@@ -44,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tickwright-{args.command}").getOrCreate()
     use_utc(spark)
     if args.command == "etl":
-        run_etl(spark, args.raw, args.out)
+        run_etl(spark, args.raw, args.out, quarantine_path=args.quarantine)
         return 0
     if args.command == "hourly":
         hourly_run(spark, spark.read.parquet(args.payloads), args.raw, args.out)

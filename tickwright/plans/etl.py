@@ -54,13 +54,21 @@ def rebuild(
     return raw_rows
 
 
-def run_etl(spark: SparkSession, raw_path: str, out_path: str, periods: int = 5) -> DataFrame | None:
+def run_etl(
+    spark: SparkSession,
+    raw_path: str,
+    out_path: str,
+    periods: int = 5,
+    quarantine_path: str | None = None,
+) -> DataFrame | None:
     """The hourly job: read every landed CSV below ``raw_path`` and rebuild ``out_path``.
 
-    Returns the processed table as written, or None when the input had no valid tick.
+    Rows the cleaning drops, or keeps without a time, are set aside with their
+    reason at ``quarantine_path`` when one is given. Returns the processed table
+    as written, or None when the input had no valid tick.
     """
-    landed = read_raw_csv(spark, raw_path)
-    if rebuild(landed, out_path, periods=periods) is None:
+    landed = read_raw_csv(spark, raw_path, with_file=quarantine_path is not None)
+    if rebuild(landed, out_path, periods=periods, quarantine_path=quarantine_path) is None:
         return None
     return read_processed(spark, out_path)
 

@@ -22,7 +22,8 @@ def read_raw_csv(spark: SparkSession, path: str, with_file: bool = False) -> Dat
 
     Works for a flat folder and for ``snapshot=KEY`` subfolders alike: files are
     found recursively and folder names add no columns. Malformed rows keep NULL
-    fields. A missing folder raises. ``with_file`` adds ``source_file``.
+    fields. A missing folder raises. ``with_file`` adds ``source_file`` (the
+    file's path) and ``landed_at`` (its modification time).
     """
     df = (
         tolerant_reader(spark)
@@ -34,7 +35,10 @@ def read_raw_csv(spark: SparkSession, path: str, with_file: bool = False) -> Dat
     )
     cols = [F.col("symbol"), F.col("price"), F.col("timestamp")]
     if with_file:
-        cols = [F.col("_metadata.file_path").alias("source_file")] + cols
+        cols = [
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        ] + cols
     return df.select(*cols)
 
 
