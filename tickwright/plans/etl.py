@@ -18,13 +18,19 @@ from tickwright.sources.raw import read_raw_csv
 log = logging.getLogger(__name__)
 
 
-def processed_rows(landed: DataFrame, periods: int = 5, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def processed_rows(
+    landed: DataFrame,
+    periods: int = 5,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    rows_at_most: int | None = None,
+) -> DataFrame:
     """The processed rows of landed text rows (symbol, price, timestamp), as a plan.
 
-    The landed row count (a scan that reads no column) bounds the valid ticks,
-    so small inputs skip the search for symbols that need splitting.
+    The landed row count (a scan that reads no column, or ``rows_at_most`` when
+    the caller already has it) bounds the valid ticks, so small inputs skip the
+    search for symbols that need splitting.
     """
-    bound = landed.count()
+    bound = landed.count() if rows_at_most is None else rows_at_most
     return add_indicators(clean_ticks(landed), periods=periods, target_rows=target_rows, rows_at_most=bound)
 
 

@@ -65,9 +65,9 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(landed(spark, data_dir))
 
 
-def processed(spark: SparkSession, data_dir: str) -> DataFrame:
+def processed(spark: SparkSession, data_dir: str, rows_at_most: int | None = None) -> DataFrame:
     """Processed rows as a plan (not written)."""
-    return processed_rows(landed(spark, data_dir))
+    return processed_rows(landed(spark, data_dir), rows_at_most=rows_at_most)
 
 
 def _rows_at_most(spark: SparkSession, data_dir: str) -> int:
@@ -234,28 +234,31 @@ def intraday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_volatility_24(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every tick, the deviation of the symbol's last 24 changes."""
     bound = _rows_at_most(spark, data_dir)
-    return analytics.rolling_volatility(processed(spark, data_dir), rows=24, rows_at_most=bound)
+    return analytics.rolling_volatility(processed(spark, data_dir, bound), rows=24, rows_at_most=bound)
 
 
 def rolling_24h_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every tick, the change from the symbol's last price at least 24 hours earlier."""
-    return analytics.rolling_24h_change(processed(spark, data_dir), rows_at_most=2 * _rows_at_most(spark, data_dir))
+    bound = _rows_at_most(spark, data_dir)
+    return analytics.rolling_24h_change(processed(spark, data_dir, bound), rows_at_most=2 * bound)
 
 
 def exponential_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every tick, the symbol's 5-period exponential moving average."""
     bound = _rows_at_most(spark, data_dir)
-    return analytics.exponential_moving_average(processed(spark, data_dir), periods=5, rows_at_most=bound)
+    return analytics.exponential_moving_average(processed(spark, data_dir, bound), periods=5, rows_at_most=bound)
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks where the price crosses its moving average, up or down."""
-    return analytics.moving_average_crossovers(processed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
+    bound = _rows_at_most(spark, data_dir)
+    return analytics.moving_average_crossovers(processed(spark, data_dir, bound), rows_at_most=bound)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the largest fall from a running peak."""
-    return analytics.max_drawdown(processed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
+    bound = _rows_at_most(spark, data_dir)
+    return analytics.max_drawdown(processed(spark, data_dir, bound), rows_at_most=bound)
 
 
 # --- lifecycle and quality --------------------------------------------------
@@ -274,7 +277,7 @@ def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes longer than two hours in each symbol's series."""
     bound = _rows_at_most(spark, data_dir)
-    return lifecycle.series_gaps(processed(spark, data_dir), min_gap_hours=2.0, rows_at_most=bound)
+    return lifecycle.series_gaps(processed(spark, data_dir, bound), min_gap_hours=2.0, rows_at_most=bound)
 
 
 def halted_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +447,8 @@ def price_jump_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of whether each symbol's next tick goes up."""
-    return direction.next_move_predictions(processed(spark, data_dir), rows_at_most=_rows_at_most(spark, data_dir))
+    bound = _rows_at_most(spark, data_dir)
+    return direction.next_move_predictions(processed(spark, data_dir, bound), rows_at_most=bound)
 
 
 def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
