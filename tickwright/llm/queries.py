@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import repeats
+from tickwright.llm import repeats, simhash
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,3 +16,10 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every 100-byte string that occurred earlier leaves of each document."""
     cut = repeats.remove_repeats(_documents(spark, folder), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near duplicates it belongs to."""
+    groups = simhash.near_duplicates(_documents(spark, folder), words=4, distance=4)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
