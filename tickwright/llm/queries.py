@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import repeats, simhash
+from tickwright.llm import packing, repeats, simhash, wavelet
+from tickwright.llm.word_tokens import read_text
+from tickwright.session import new_work_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
 
 
+def _word_tokenizer(spark: SparkSession) -> str:
+    return read_text(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, written as wavelet-matrix shards and read back from them."""
+    path = new_work_path(spark, "token-shards")
+    wavelet.write_shards(_documents(spark, folder), _word_tokenizer(spark), path)
+    return wavelet.read_documents(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every 100-byte string that occurred earlier leaves of each document."""
     cut = repeats.remove_repeats(_documents(spark, folder), length=100)
@@ -23,3 +38,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicates(_documents(spark, folder), words=4, distance=4)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4096 tokens."""
+    return packing.packed_documents(_documents(spark, folder), _word_tokenizer(spark), capacity=4096)
