@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import packing, repeats, simhash, wavelet
+from tickwright.llm import packing, piecewise, quality, repeats, simhash, wavelet
 from tickwright.llm.word_tokens import read_text
 from tickwright.session import new_work_path
 
@@ -43,3 +43,25 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4096 tokens."""
     return packing.packed_documents(_documents(spark, folder), _word_tokenizer(spark), capacity=4096)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Piecewise fingerprint of every document, and how alike it is to an edited copy and to the next document."""
+    prints = piecewise.edit_fingerprints(_documents(spark, folder))
+    return prints.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        piecewise.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        piecewise.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality-rule statistics of every document and whether it is worth keeping."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = quality.judge_quality(_documents(spark, folder), labels)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
