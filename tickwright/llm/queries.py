@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import packing, piecewise, quality, repeats, simhash, wavelet
+from tickwright.llm import packing, personal, piecewise, quality, repeats, simhash, toxicity, wavelet
 from tickwright.llm.word_tokens import read_text
 from tickwright.session import new_work_path
 
@@ -65,3 +65,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.judge_quality(_documents(spark, folder), labels)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out and gives no labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scores = toxicity.score_toxicity(_documents(spark, folder), labels)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind the rules find, and all spans with the model's."""
+    docs = _documents(spark, folder)
+    found = personal.personal_data(docs, personal.train_on_rules(docs))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    kinds = F.col("rule_spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("rule_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
