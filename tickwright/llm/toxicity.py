@@ -125,12 +125,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 6000) ->
     documents. A text without any telling term, such as an empty or NULL one,
     gets the share of toxic documents among examples without one.
     """
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic is not null").dropDuplicates(["doc_id"]), "doc_id")
-    sizes = {bool(r["toxic"]): r["count"] for r in labels.groupBy("toxic").count().where("toxic is not null").collect()}
+    marked = labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null").dropDuplicates(["doc_id"])
+    sizes = {bool(r["toxic"]): r["count"] for r in marked.groupBy("toxic").count().collect()}
     shares = {y: min(1.0, examples / 2 / max(n, 1)) for y, n in sizes.items()}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    drawn = known.where(F.when(F.col("toxic") == 1, draw < shares.get(True, 0.0)).otherwise(draw < shares.get(False, 0.0)))
-    sample = drawn.limit(2 * examples).toPandas().drop_duplicates("text").sort_values("doc_id")
+    share = F.when(F.col("toxic") == 1, shares.get(True, 0.0)).otherwise(shares.get(False, 0.0))
+    drawn = marked.where(draw < share).limit(2 * examples)  # few enough to go to every task that reads texts
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").toPandas()
+    sample = sample.drop_duplicates("doc_id").drop_duplicates("text").sort_values("doc_id")
     toxic = sample["toxic"].to_numpy() == 1
     terms = telling_terms(sample["text"].tolist(), toxic) if toxic.any() else []
 
