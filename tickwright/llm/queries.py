@@ -16,14 +16,15 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
 
 
-def _word_tokenizer(spark: SparkSession) -> str:
+def word_tokenizer(spark: SparkSession) -> str:
+    """The tokenizer of the folder that TOKENIZER_DIR names."""
     return read_text(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, written as wavelet-matrix shards and read back from them."""
     path = new_work_path(spark, "token-shards")
-    wavelet.write_shards(_documents(spark, folder), _word_tokenizer(spark), path)
+    wavelet.write_shards(_documents(spark, folder), word_tokenizer(spark), path)
     return wavelet.read_documents(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
@@ -42,7 +43,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4096 tokens."""
-    return packing.packed_documents(_documents(spark, folder), _word_tokenizer(spark), capacity=4096)
+    return packing.packed_documents(_documents(spark, folder), word_tokenizer(spark), capacity=4096)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,7 +200,7 @@ def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
     return covered.unionByName(single.select("doc_id", "start", (F.col("start") + 1).alias("stop")))
 
 
-def _cut(length: int):
+def _cut(length: int, characters: bool):
     kind = "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>"
 
     @F.arrow_udf(kind)
@@ -215,6 +215,10 @@ def _cut(length: int):
             np.add.at(change, w.values.field(0).to_numpy(), 1)
             np.add.at(change, w.values.field(1).to_numpy() + (length - 1), -1)
             gone = np.cumsum(change[:-1]) > 0
+            if characters:
+                first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+                whole = np.logical_and.reduceat(gone, first)
+                gone = np.repeat(whole, np.diff(np.append(first, len(data))))
             spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             out.append((kept, len(data), len(data) - len(kept), spans))
@@ -225,10 +229,11 @@ def _cut(length: int):
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, characters: bool = False) -> DataFrame:
     """``docs`` with what is left of each text, in UTF-8, as ``kept``, and n_bytes, n_removed and n_spans.
 
-    ``n_spans`` counts the removed stretches. A NULL text counts as empty; a row
+    ``n_spans`` counts the removed stretches. With ``characters``, a character of
+    several bytes stays unless all of them repeat, so ``kept`` is valid text. A NULL text counts as empty; a row
     without doc_id keeps its text and is no copy of any other. Columns that
     already have these names are replaced.
     """
@@ -236,6 +241,6 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     windows = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("_windows"))
     nothing = F.lit(None).cast(windows.schema["_windows"].dataType)
     rows = known.join(windows, "doc_id", "left").unionByName(docs.where("doc_id is null").withColumn("_windows", nothing))
-    rows = rows.withColumn("_cut", _cut(length)("text", "_windows"))
+    rows = rows.withColumn("_cut", _cut(length, characters)("text", "_windows"))
     names = ("kept", "n_bytes", "n_removed", "n_spans")
     return rows.withColumns({n: F.col("_cut")[n] for n in names}).drop("_cut", "_windows")
