@@ -18,8 +18,8 @@ from pyspark.sql import SparkSession
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
 
-KNOWN_WORDS = 1_200_000
-GROUP_BYTES = 1 << 22
+KNOWN_WORDS = 600_000
+GROUP_BYTES = 1 << 23
 ENDINGS = b",.;:!?|"
 
 
