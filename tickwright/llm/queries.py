@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import packing, personal, piecewise, quality, repeats, simhash, toxicity, wavelet
+from tickwright.llm import byte_pairs, packing, personal, piecewise, quality, repeats, simhash, toxicity, wavelet
 from tickwright.llm.word_tokens import read_text
 from tickwright.session import new_work_path
 
 
+# How the rank files' tokenizer cuts a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
 
@@ -89,3 +93,9 @@ def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.col("rule_spans.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("rule_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text that they decode to."""
+    ranks = byte_pairs.read_ranks(read_text(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    return byte_pairs.encode(_documents(spark, folder), ranks, SPLIT_PATTERN)
