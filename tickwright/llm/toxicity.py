@@ -86,7 +86,7 @@ class ExampleIndex:
         self.ids, self.toxic = ids[order], toxic[order]
         self.blocks = np.zeros((padded, len(rarity)), dtype=np.float32)
         self.blocks[: len(order)] = weights[order]
-        self.blocks = np.ascontiguousarray(self.blocks.reshape(-1, BLOCK, len(rarity)).transpose(0, 2, 1))
+        self.blocks = np.ascontiguousarray(self.blocks.reshape(padded // BLOCK, BLOCK, len(rarity)).transpose(0, 2, 1))
         self.greatest = self.blocks.max(axis=2)
 
     def _weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
