@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     so a vertex with very many links can be split between tasks. Each round is
     checkpointed. Self-links only name a vertex; links with a NULL end are left out.
     """
-    ends = links.select("a", "b").where("a is not null and b is not null")
+    ends = links.select("a", "b").where("a is not null and b is not null").checkpoint()
     alone = ends.where("a = b").select(F.col("a").alias("vertex"), F.col("a").alias("component"))
     edges = _oriented(ends.where("a != b")).checkpoint()
     before = _state(edges)
