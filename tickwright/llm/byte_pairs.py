@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FACTOR = 1_540_483_477  # below 2**31, so a 32-bit key times it fits into a signed 64-bit integer
@@ -63,35 +63,53 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def merger(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A function from the byte tokens of a word, array<long>, to its final tokens."""
-    table, moved = _hash_table(_pair_keys(ranks))
-    slots, shifts, size = F.lit(table), F.lit(moved), len(table)
+def merger(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[..., DataFrame]:
+    """A function that replaces the byte tokens of words, array<long>, in a column by their final tokens.
 
-    def joined(a: Column, b: Column) -> Column:
+    The hash table enters the plan as a one-row subquery: every task holds it once,
+    and descriptions of the plan stay short. ``nested`` columns hold an array of words.
+    """
+    slots, shifts = _hash_table(_pair_keys(ranks))
+    table = pa.table({"slots": pa.array([slots], pa.list_(pa.int64())), "shifts": pa.array([shifts], pa.list_(pa.int64()))})
+    row = spark.createDataFrame(table).select(F.struct("slots", "shifts"))
+    size = len(slots)
+
+    def entry(known: Column, key: Column) -> Column:
+        mixed = key * FACTOR
+        shift = known["shifts"][F.shiftright(mixed, 14).bitwiseAND(GROUPS - 1).cast("int")]
+        return known["slots"][(F.shiftright(mixed, 28) + shift).bitwiseAND(size - 1).cast("int")]
+
+    def joined(known: Column, a: Column, b: Column) -> Column:
         def look_up(key: Column) -> Column:
-            mixed = key * FACTOR
-            shift = shifts[F.shiftright(mixed, 14).bitwiseAND(GROUPS - 1).cast("int")]
-            entry = slots[(F.shiftright(mixed, 28) + shift).bitwiseAND(size - 1).cast("int")]
-            return _let(entry, lambda e: F.when(F.shiftright(e, 16) == key, e.bitwiseAND(65_535)))
+            return _let(entry(known, key), lambda e: F.when(F.shiftright(e, 16) == key, e.bitwiseAND(65_535)))
 
         return F.when(b.isNotNull(), _let(a * 65_536 + b, look_up))
 
-    def step(tokens: Column) -> Column:
+    def step(known: Column, tokens: Column) -> Column:
         def merge(pairs: Column) -> Column:
             def at(place: Column) -> Column:
                 rest = F.slice(tokens, place + 2, F.size(tokens))
                 return F.concat(F.slice(tokens, F.lit(1), place - 1), F.array(F.array_min(pairs)), rest)
 
-            return F.when(F.array_min(pairs).isNull(), tokens).otherwise(_let(F.array_position(pairs, F.array_min(pairs)).cast("int"), at))
+            lowest = F.array_min(pairs)
+            return F.when(lowest.isNull(), tokens).otherwise(_let(F.array_position(pairs, lowest).cast("int"), at))
 
-        return _let(F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), joined), merge)
+        following = F.slice(tokens, 2, F.size(tokens))
+        return _let(F.zip_with(tokens, following, lambda a, b: joined(known, a, b)), merge)
 
-    def fold(word: Column) -> Column:
+    def fold(known: Column, word: Column) -> Column:
         merges = F.sequence(F.lit(2), F.size(word))
-        return F.when(F.size(word) < 2, word).otherwise(F.aggregate(merges, word, lambda tokens, _: step(tokens)))
+        merged = F.aggregate(merges, word, lambda tokens, _: step(known, tokens))
+        return F.when(F.size(word) < 2, word).otherwise(merged)
+
+    def merge(words: DataFrame, column: str, nested: bool = False) -> DataFrame:
+        def use(known: Column) -> Column:
+            return F.transform(column, lambda word: fold(known, word)) if nested else fold(known, F.col(column))
+
+        # Functions with lambdas take no subquery directly, but they do take a column that is one.
+        return words.withColumn("_ranks", row.scalar()).withColumn(column, _let(F.col("_ranks"), use)).drop("_ranks")
 
-    return fold
+    return merge
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, frequent: int = 300_000) -> DataFrame:
@@ -101,7 +119,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, frequent: int
     are merged once for all documents. A NULL text is empty. ``ids_sha256`` is over
     little-endian unsigned 32-bit ids.
     """
-    fold = merger(ranks)
+    merge = merger(docs.sparkSession, ranks)
     pieces = {rank: token for token, rank in ranks.items()}
     first = [ranks[bytes([b])] for b in range(256)]
 
@@ -124,7 +142,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, frequent: int
 
     words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     common = words.orderBy(F.desc("n"), "word").limit(frequent).repartition("word")
-    merged = common.select("word", fold(byte_tokens("word")).alias("tokens")).toPandas()
+    merged = merge(common.select("word", byte_tokens("word").alias("tokens")), "tokens").toPandas()
     known = {w: np.array(t, "<u4").tobytes() for w, t in zip(merged["word"], merged["tokens"])}
     known = docs.sparkSession.sparkContext.broadcast(known)  # at most ``frequent`` words
 
@@ -149,5 +167,4 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, frequent: int
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     marked = docs.select("doc_id", "text", rare_words("text").alias("rare"))
-    folded = marked.select("doc_id", "text", F.transform("rare", fold).alias("rare"))
-    return folded.mapInArrow(finish, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return merge(marked, "rare", nested=True).mapInArrow(finish, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
