@@ -22,3 +22,17 @@ def test_injected_jumps_are_found(spark):
     after = {t + dt.timedelta(hours=1) for t in spike_times}
     assert spike_times <= flagged
     assert flagged <= spike_times | after
+
+
+def test_short_series_are_judged_too(spark):
+    # Invented series: a long gentle one, a short one with a jump, and one whose only change is infinite.
+    start = dt.datetime(2025, 1, 1)
+    prices = {"LONGUSDT": [100 + i % 3 for i in range(60)], "SHORTUSDT": [1] * 6 + [1_000_000] * 5}
+    rows = [(s, float(p), start + dt.timedelta(hours=i), 0.0) for s, own in prices.items() for i, p in enumerate(own)]
+    rows = [(s, t, p, b, 100 * (p / b - 1)) for (s, p, t, _), (r, b, _, _) in zip(rows[1:], rows) if r == s]
+    rows.append(("ZEROUSDT", start, 5.0, 0.0, float("inf")))
+    columns = "symbol string, timestamp timestamp, price double, previous_price double, price_change_pct double"
+    found = price_jumps(spark.createDataFrame(rows, columns)).collect()
+    assert sorted((r.symbol, r.price) for r in found) == [("SHORTUSDT", 1_000_000.0), ("ZEROUSDT", 5.0)]
+    alone = price_jumps(spark.createDataFrame(rows[-1:], columns)).collect()
+    assert [(r.symbol, r.score) for r in alone] == [("ZEROUSDT", float("inf"))]
