@@ -169,13 +169,30 @@ def test_toxicity_learns_invented_markers(spark):
     assert len({r.score for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()}) == 1
 
 
+def test_toxicity_learns_many_rare_markers(spark):
+    # Made-up markers: each of 1300 words is in 15 of 1950 toxic examples and in no clean one.
+    markers = [f"{zlib.crc32(b'%d' % i):08x}z" for i in range(1300)]
+    texts = [" ".join(random.Random(i).choices(_words(7, 200).split(), k=15)) for i in range(3200)]
+    for i in range(1950):
+        texts[i] += " " + " ".join(markers[(i * 10 + k) % 1300] for k in range(10))
+    for i in range(3000, 3100):
+        texts[i] += " " + markers[(i - 3000) * 13]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, int(i < 1950)) for i in range(3000)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert sum(scores[i] >= 0.5 for i in range(3000, 3100)) >= 95
+    assert sum(scores[i] >= 0.5 for i in range(3100, 3200)) <= 5
+
+
 def test_nearest_examples_are_those_of_brute_force():
     import pandas as pd
 
     draw = np.random.default_rng(4)
     vectors = pd.DataFrame({"doc_id": range(500), "terms": [draw.choice(40, 5, False) for _ in range(500)], "counts": [draw.integers(1, 9, 5) for _ in range(500)]})
     index = toxicity.ExampleIndex(vectors, draw.random(500) < 0.5, draw.random(40) + 1)
-    weights = index.blocks.transpose(0, 2, 1).reshape(-1, 40)
+    weights = np.zeros((500, 40))
+    for row, (terms, counts) in enumerate(zip(vectors["terms"], vectors["counts"])):
+        weights[row, terms] = index._weigh(terms, counts)
     for terms, counts in zip(vectors["terms"][:50], vectors["counts"]):
         every = weights[:, terms] @ index._weigh(terms, counts).astype(np.float32)
         assert np.allclose(index.nearest(terms, counts)[1], np.sort(every)[::-1][:15], atol=1e-5)

@@ -2,9 +2,9 @@
 
 A document is a TF-IDF vector over word beginnings and whole words that toxic
 examples use far more than others do. Its score is a vote of the examples with the
-highest cosine, weighted by it. The examples are an inverted index in blocks: for
-each term a block keeps its greatest weight, so the search skips every block that
-cannot hold a closer example and still finds the exact nearest ones.
+highest cosine, weighted by it. The examples are a sparse inverted index in blocks:
+for each term a block keeps its greatest weight, so the search skips every block
+that cannot hold a closer example and still finds the exact nearest ones.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BEGINNINGS = (4, 5, 6)  # bytes of a word that also count as a term
-TERMS = 1024
+LEAST_EXAMPLES = 3  # toxic examples that must hold a term before it counts as evidence
 BLOCK = 64
 NEIGHBOURS = 15
 DOUBT = 3.0  # weight of the vote of examples without any term
@@ -37,17 +37,15 @@ def _terms(text: str | None) -> set[str]:
 
 
 def telling_terms(texts: list[str | None], toxic: np.ndarray) -> list[str]:
-    """Terms that occur in at least 1% of toxic examples and over ten times as often as in the others."""
+    """Terms of at least LEAST_EXAMPLES toxic examples that occur in those over ten times as often as in the others."""
     bad = Counter()
     for text in (t for t, y in zip(texts, toxic) if y):
         bad.update(_terms(text))
-    least = max(3, int(toxic.sum()) // 100)
-    bad = {t: n for t, n in bad.items() if n >= least}
+    bad = {t: n for t, n in bad.items() if n >= LEAST_EXAMPLES}
     good = Counter()
     for text in (t for t, y in zip(texts, toxic) if not y):
         good.update(_terms(text) & bad.keys())
-    odds = {t: (n / toxic.sum()) / ((good[t] + 0.5) / max(1, (~toxic).sum())) for t, n in bad.items()}
-    return sorted((t for t in bad if odds[t] > 10), key=lambda t: (-bad[t], t))[:TERMS]
+    return sorted(t for t, n in bad.items() if n * max(1, (~toxic).sum()) > 10 * good[t] * toxic.sum())
 
 
 def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
@@ -70,24 +68,34 @@ def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, terms array<int>, counts array<int>")
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one span after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class ExampleIndex:
-    """Labelled examples in blocks; each has the greatest weight of every term in it."""
+    """Labelled examples in blocks. A cell holds the weights of one term in one block, and the greatest of them."""
 
     def __init__(self, vectors: pd.DataFrame, toxic: np.ndarray, rarity: np.ndarray):
         self.rarity = rarity
-        weights = np.zeros((len(vectors), len(rarity)), dtype=np.float32)
-        for row, (terms, counts) in enumerate(zip(vectors["terms"], vectors["counts"])):
-            weights[row, terms] = self._weigh(np.asarray(terms, dtype=np.int64), np.asarray(counts))
-        some = weights.any(axis=1)
-        self.prior = float(toxic[~some].mean()) if (~some).any() else 0.0
-        weights, ids, toxic = weights[some], vectors["doc_id"].to_numpy()[some], toxic[some]
-        order = np.lexsort((ids, weights.argmax(axis=1))) if len(ids) else np.arange(0)  # alike examples share blocks
-        padded = -(-len(order) // BLOCK) * BLOCK
+        sizes = np.array([len(t) for t in vectors["terms"]], dtype=np.int64)
+        self.prior = float(toxic[sizes == 0].mean()) if (sizes == 0).any() else 0.0
+        vectors, ids, toxic = vectors[sizes > 0], vectors["doc_id"].to_numpy()[sizes > 0], toxic[sizes > 0]
+        held = [np.asarray(t, dtype=np.int64) for t in vectors["terms"]]
+        weights = [self._weigh(t, np.asarray(c)).astype(np.float32) for t, c in zip(held, vectors["counts"])]
+        order = np.lexsort((ids, [t[w.argmax()] for t, w in zip(held, weights)])) if len(ids) else np.arange(0)  # alike examples share blocks
         self.ids, self.toxic = ids[order], toxic[order]
-        self.blocks = np.zeros((padded, len(rarity)), dtype=np.float32)
-        self.blocks[: len(order)] = weights[order]
-        self.blocks = np.ascontiguousarray(self.blocks.reshape(padded // BLOCK, BLOCK, len(rarity)).transpose(0, 2, 1))
-        self.greatest = self.blocks.max(axis=2)
+        self.n_blocks = -(-len(order) // BLOCK)
+
+        rows = np.repeat(np.arange(len(order)), sizes[sizes > 0][order])
+        terms = np.concatenate([np.zeros(0, dtype=np.int64), *(held[i] for i in order)])
+        by_cell = np.lexsort((rows, terms))
+        self.rows, self.weights = rows[by_cell], np.concatenate([np.zeros(0, dtype=np.float32), *(weights[i] for i in order)])[by_cell]
+        cells, self.starts = np.unique(terms[by_cell] * max(1, self.n_blocks) + self.rows // BLOCK, return_index=True)
+        self.sizes = np.diff(np.append(self.starts, len(self.rows)))
+        self.greatest = np.maximum.reduceat(self.weights, self.starts) if len(cells) else self.weights
+        self.block = cells % max(1, self.n_blocks)
+        self.first = np.searchsorted(cells, np.arange(len(rarity) + 1) * max(1, self.n_blocks))  # cell of each term
 
     def _weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.rarity[terms]
@@ -95,13 +103,20 @@ class ExampleIndex:
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the nearest examples; among equals, those earlier in the index."""
-        weights = self._weigh(terms, counts).astype(np.float32)
-        bound = self.greatest[:, terms] @ weights
-        rows, cosines = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32)
+        sizes = self.first[terms + 1] - self.first[terms]
+        cells, weights = _spans(self.first[terms], sizes), np.repeat(self._weigh(terms, counts), sizes)
+        by_block = np.argsort(self.block[cells], kind="stable")
+        cells, weights = cells[by_block], weights[by_block]
+        bound = np.bincount(self.block[cells], weights * self.greatest[cells], self.n_blocks)
+        ends = np.searchsorted(self.block[cells], np.arange(self.n_blocks + 1))
+        rows, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
         for block in np.argsort(-bound, kind="stable"):
             if bound[block] <= 0 or (len(cosines) == NEIGHBOURS and bound[block] < cosines[-1] - 1e-6):
                 break
-            here = weights @ self.blocks[block, terms]
+            own = slice(ends[block], ends[block + 1])
+            sizes = self.sizes[cells[own]]
+            at = _spans(self.starts[cells[own]], sizes)
+            here = np.bincount(self.rows[at] - block * BLOCK, np.repeat(weights[own], sizes) * self.weights[at], BLOCK)
             rows = np.concatenate((rows, block * BLOCK + np.arange(BLOCK)))
             cosines = np.concatenate((cosines, here))
             best = np.lexsort((rows, -cosines))[:NEIGHBOURS]
