@@ -160,6 +160,16 @@ def test_fingerprints_tell_edited_texts_from_others(docs, texts):
     assert all(rows[i].near > 0.2 and rows[i].next == 0 for i in range(1, 12)) and rows[15].next == 1
 
 
+def test_fingerprints_of_repeated_lines_tell_edits_too(spark):
+    # Made-up long texts: one line over and over, each followed by an ordinary text or by another line's.
+    texts = [_words(i, 4000) if i % 3 == 0 else (_words(i, 40)[: 60 + 5 * i] + "\n") * (200 if i % 3 == 1 else 1500) for i in range(30)]
+    prints = piecewise.edit_fingerprints(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS))
+    near, after = (piecewise.likeness(F.col("fingerprint"), F.col(c)) for c in ("edited_fingerprint", "next_fingerprint"))
+    rows = prints.select("doc_id", "fingerprint", near.alias("near"), after.alias("next")).collect()
+    assert all(len(r.fingerprint) > 32 and r.next == 0 for r in rows)
+    assert all(r.near > 0.2 for r in rows)
+
+
 def test_toxicity_learns_invented_markers(spark):
     texts = [_words(i, 40) + (" zork vlimp zork" if i % 4 == 0 else "") for i in range(400)]
     docs = spark.createDataFrame([*((i, t, "en") for i, t in enumerate(texts)), (400, None, None)], DOCS)

@@ -2,7 +2,8 @@
 
 A hash of the last seven bytes decides where a text is cut, so an edit moves only
 the cuts near it. Each chunk gives one letter. The block size, twice the smallest
-expected chunk, doubles with the text's length, and a fingerprint holds the
+expected chunk, doubles with the text's length. A stretch that has no such hash, as
+in lines repeated over and over, is cut at its least ones. A fingerprint holds the
 letters for two neighbouring block sizes: ``block:letters:letters at twice the block``.
 """
 
@@ -35,17 +36,22 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
     return up(MULTIPLIER), up(pow(MULTIPLIER, -1, 1 << 64))
 
 
+def _hashes(part: np.ndarray) -> np.ndarray:
+    """A hash of the last seven bytes at every place."""
+    part = part.astype(np.uint32)
+    h = part.copy()
+    for k in range(1, WINDOW):
+        h[k:] += part[:-k] * np.uint32(pow(0x01000193, k, 1 << 32))
+    h ^= h >> np.uint32(15)
+    h *= np.uint32(0x2C1B3C6D)
+    return h ^ (h >> np.uint32(12))
+
+
 def _cuts(data: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
     """Ends of chunks for a block size, and the window hash at each: a larger block keeps those with a smaller hash."""
     ends, hashes = [], []
     for at in range(0, len(data), PART):
-        part = data[max(0, at - WINDOW + 1) : at + PART].astype(np.uint32)
-        h = part.copy()
-        for k in range(1, WINDOW):
-            h[k:] += part[:-k] * np.uint32(pow(0x01000193, k, 1 << 32))
-        h ^= h >> np.uint32(15)
-        h *= np.uint32(0x2C1B3C6D)
-        h ^= h >> np.uint32(12)
+        h = _hashes(data[max(0, at - WINDOW + 1) : at + PART])
         found = np.flatnonzero(h < np.uint32((1 << 32) // block - 1))
         found = found[found >= at - max(0, at - WINDOW + 1)]
         ends.append(found + max(0, at - WINDOW + 1) + 1)
@@ -53,6 +59,19 @@ def _cuts(data: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ends), np.concatenate(hashes)
 
 
+def _filled(data: np.ndarray, ends: np.ndarray, block: int) -> np.ndarray:
+    """``ends``, and more of them in every chunk of over eight blocks: at the least window hash between one and two blocks on."""
+    edges = np.concatenate(([0], ends, [len(data)]))
+    more = []
+    for gap in np.flatnonzero(np.diff(edges) > 8 * block):
+        at, stop = int(edges[gap]), int(edges[gap + 1])
+        while stop - at > 2 * block:
+            before = min(WINDOW - 1, at + block - 1)
+            at += block + int(_hashes(data[at + block - 1 - before : at + 2 * block - 1])[before:].argmin())
+            more.append(at)
+    return np.union1d(ends, np.array(more, dtype=ends.dtype)) if more else ends
+
+
 def _letters(data: np.ndarray, ends: np.ndarray) -> str:
     """One letter for the bytes of each chunk."""
     if not len(data):
@@ -70,6 +89,10 @@ def _letters(data: np.ndarray, ends: np.ndarray) -> str:
         shift = down[inside]
         carried = np.array([pow(MULTIPLIER, int(max(0, at - starts[first])), 1 << 64)] + [1] * (last - first - 1), dtype=np.uint64)
         totals[first:last] += sums * shift * carried
+    # Equal chunks in a row spell out eight letters, so that two texts of one repeated line each differ.
+    places = np.arange(len(totals))
+    new = np.concatenate(([True], totals[1:] != totals[:-1]))
+    totals += ((places - np.maximum.accumulate(np.where(new, places, 0))) % 8).astype(np.uint64) * np.uint64(MULTIPLIER)
     totals ^= totals >> np.uint64(32)
     totals *= np.uint64(0xD6E8FEB86659FD93)
     return LETTERS[(totals >> np.uint64(58)).astype(np.int64)].tobytes().decode()
@@ -83,11 +106,11 @@ def fingerprint(text: str | None) -> str:
     block = LEAST_BLOCK
     while block * LONGEST < len(data):
         block *= 2
-    least = max(LEAST_BLOCK, block // 4)
+    least = max(LEAST_BLOCK, block // 8)  # chunks of at most eight such blocks give enough letters for any text
     ends, hashes = _cuts(data, least)
 
     def at(size: int) -> np.ndarray:
-        return ends[hashes < (1 << 32) // size - 1]
+        return _filled(data, ends[hashes < (1 << 32) // size - 1], size)
 
     while block > least and len(at(block)) < LONGEST // 2:
         block //= 2
