@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import byte_pairs, packing, personal, piecewise, quality, repeats, simhash, toxicity, wavelet
+from tickwright.llm import (
+    byte_pairs,
+    minhash_forest,
+    packing,
+    personal,
+    piecewise,
+    quality,
+    ranked_search,
+    repeats,
+    simhash,
+    toxicity,
+    wavelet,
+)
 from tickwright.llm.word_tokens import read_text
 from tickwright.session import new_work_path
 
@@ -99,3 +111,15 @@ def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text that they decode to."""
     ranks = byte_pairs.read_ranks(read_text(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
     return byte_pairs.encode(_documents(spark, folder), ranks, SPLIT_PATTERN)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for the text of each benchmark item."""
+    path = new_work_path(spark, "search-index")
+    ranked_search.write_index(_documents(spark, folder), path)
+    return ranked_search.search(spark, path, spark.read.parquet(f"{folder}/benchmark.parquet"), top=50)
+
+
+def overlap_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share at least 85% of their five-word shingles, by group; the first of each is kept."""
+    return minhash_forest.near_duplicates(_documents(spark, folder), words=5, percent=85)
