@@ -5,6 +5,9 @@ parallel tree contraction. A round rakes all leaves into their parents, then
 splices out unary nodes no two of which are neighbours, so the number of rounds
 grows with the logarithm of the tree's size and not with the longest
 conversation. Spliced nodes get their totals afterwards, latest round first.
+
+Both sides of its joins grow with the corpus, so they are merge joins: nothing
+but the root is sent to every task.
 """
 
 from __future__ import annotations
@@ -65,7 +68,7 @@ def _nodes(prefixes: DataFrame, conversations: DataFrame) -> DataFrame:
     # Every first turn hangs below the root, so only deeper ones look for their parent.
     first = found.where("opening.depth = 1").crossJoin(F.broadcast(root.select(top.alias("parent"))))
     parents = found.select(F.col("opening").alias("before"), name.alias("parent"))
-    deeper = found.where("opening.depth > 1").join(parents, "before")
+    deeper = found.where("opening.depth > 1").join(parents.hint("merge"), "before")
     columns = [name.alias("node"), "parent", "n_convs", "words"]
     top_row = root.select(top.alias("node"), F.lit(None).cast("struct<conv_id:bigint,depth:bigint>").alias("parent"), "n_convs", F.lit(0).cast("long").alias("words"))
     return first.select(columns).unionByName(deeper.select(columns)).unionByName(top_row)
@@ -87,7 +90,7 @@ def subtree_sums(tree: DataFrame, values: list[str]) -> DataFrame:
         raked = leaves.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(
             F.count(F.lit(1)).alias("gone"), *[F.sum(F.col(v) + F.col(c)).alias(f"of_{v}") for v, c in zip(values, carried)]
         )
-        rest = live.where("kids > 0").join(raked, "node", "left").select(
+        rest = live.where("kids > 0").join(raked.hint("merge"), "node", "left").select(
             "node",
             "parent",
             (F.col("kids") - F.coalesce("gone", F.lit(0))).alias("kids"),
@@ -103,7 +106,7 @@ def subtree_sums(tree: DataFrame, values: list[str]) -> DataFrame:
             *[F.col(v).alias(f"of_{v}") for v in values],
             *[F.col(c).alias(f"of_{c}") for c in carried],
         )
-        joined = rest.where(~goes).join(chain, "parent", "left").checkpoint()
+        joined = rest.where(~goes).join(chain.hint("merge"), "parent", "left").checkpoint()
         spliced.append(
             joined.where("above is not null").select(
                 F.col("parent").alias("spliced"), "node", *[(F.col(f"of_{v}") + F.col(c)).alias(f"of_{v}") for v, c in zip(values, carried)]
@@ -124,7 +127,7 @@ def subtree_sums(tree: DataFrame, values: list[str]) -> DataFrame:
     for step in reversed(spliced):
         if step.isEmpty():
             continue
-        late = step.join(totals, "node").select(
+        late = step.join(totals.hint("merge"), "node").select(
             F.col("spliced").alias("node"), *[(F.col(v) + F.col(f"of_{v}")).alias(v) for v in values]
         )
         totals = totals.unionByName(late.checkpoint())
@@ -177,7 +180,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     prefixes = prefix_turns(turns).checkpoint()
     nodes = _nodes(prefixes, conversations).checkpoint()
     kids = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("kids"))
-    tree = nodes.join(kids, "node", "left").select(
+    tree = nodes.join(kids.hint("merge"), "node", "left").select(
         "node",
         "parent",
         "n_convs",
@@ -186,11 +189,13 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
         ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"),
     ).checkpoint()
     totals = subtree_sums(tree, ["n_leaves", "saved_tokens"])
-    counted = tree.select("node", "parent", "n_convs", F.col("kids").alias("n_children")).join(totals, "node")
+    counted = tree.select("node", "parent", "n_convs", F.col("kids").alias("n_children")).join(
+        totals.hint("merge"), "node"
+    )
     ends = _ends(prefixes, nodes, conversations)
     nothing = hashlib.sha256(b"").hexdigest()
     return counted.select("node.*", F.col("parent.conv_id").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves", "saved_tokens").join(
-        ends, ["conv_id", "depth"], "left"
+        ends.hint("merge"), ["conv_id", "depth"], "left"
     ).select(
         "conv_id",
         "depth",
@@ -207,10 +212,10 @@ def _ends(prefixes: DataFrame, nodes: DataFrame, conversations: DataFrame) -> Da
     """Per node at which a conversation ends, the digest of those conversations: (conv_id, depth, ends_sha256)."""
     last = prefixes.groupBy("conv_id").agg(F.max("opening").alias("opening"))
     smallest = last.join(
-        prefixes.groupBy("opening").agg(F.min("conv_id").alias("first")), "opening"
+        prefixes.groupBy("opening").agg(F.min("conv_id").alias("first")).hint("merge"), "opening"
     ).select(F.col("first").alias("conv_id"), F.col("opening.depth").alias("depth"), F.col("conv_id").alias("member"))
     root = nodes.where("parent is null").select("node.conv_id", "node.depth")
-    silent = conversations.join(last, "conv_id", "left_anti").select(F.col("conv_id").alias("member"))
+    silent = conversations.join(last.hint("merge"), "conv_id", "left_anti").select(F.col("conv_id").alias("member"))
     members = smallest.unionByName(silent.crossJoin(F.broadcast(root)).select("conv_id", "depth", "member"))
     ordered = members.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "member")
     return ordered.mapInPandas(_digests, "conv_id long, depth long, ends_sha256 string")
