@@ -179,19 +179,19 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     conversations = conversations.select("conv_id").where("conv_id is not null")
     prefixes = prefix_turns(turns).checkpoint()
     nodes = _nodes(prefixes, conversations).checkpoint()
-    kids = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("kids"))
-    tree = nodes.join(kids.hint("merge"), "node", "left").select(
-        "node",
-        "parent",
-        "n_convs",
-        F.coalesce("kids", F.lit(0)).cast("long").alias("kids"),
-        F.when(F.col("kids").isNull(), 1).otherwise(0).cast("long").alias("n_leaves"),
-        ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"),
-    ).checkpoint()
-    totals = subtree_sums(tree, ["n_leaves", "saved_tokens"])
-    counted = tree.select("node", "parent", "n_convs", F.col("kids").alias("n_children")).join(
-        totals.hint("merge"), "node"
+    shared = F.col("n_convs") > 1
+    kids = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(
+        F.count(F.lit(1)).alias("n_children"), F.count_if(shared).alias("kids")
+    )
+    tree = nodes.join(kids.hint("merge"), "node", "left").na.fill(0, ["n_children", "kids"]).checkpoint()
+    # What a single conversation adds below its last shared turn is one branch with one leaf, which saves nothing.
+    ends_here = F.when(F.col("n_children") == 0, 1).otherwise(F.col("n_children") - F.col("kids"))
+    own = tree.where(shared).select(
+        "node", "parent", "kids", ends_here.alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens")
     )
+    totals = subtree_sums(own, ["n_leaves", "saved_tokens"])
+    alone = tree.where(~shared).select("node", F.lit(1).cast("long").alias("n_leaves"), F.lit(0).cast("long").alias("saved_tokens"))
+    counted = tree.select("node", "parent", "n_convs", "n_children").join(totals.unionByName(alone).hint("merge"), "node")
     ends = _ends(prefixes, nodes, conversations)
     nothing = hashlib.sha256(b"").hexdigest()
     return counted.select("node.*", F.col("parent.conv_id").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves", "saved_tokens").join(
