@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -79,8 +80,25 @@ def test_runs_do_not_overlap(spark):
             with exclusive_run(spark, lock):
                 pass
     with exclusive_run(spark, lock):
-        assert os.path.exists(lock)
-    assert not os.path.exists(lock)
+        assert os.listdir(lock)
+    assert not [n for n in os.listdir(lock) if not n.startswith(".")]
+
+
+def test_a_dead_runs_lock_expires(spark):
+    from tickwright.plans.lock import RunInProgress, exclusive_run
+
+    lock = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/processed.lock"
+    os.makedirs(lock)
+    open(f"{lock}/1", "w").close()  # made up: what a killed run leaves behind
+    with pytest.raises(RunInProgress):
+        with exclusive_run(spark, lock):
+            pass
+    time.sleep(1.5)
+    with exclusive_run(spark, lock, expire_seconds=1.0):
+        time.sleep(2)  # renewed meanwhile
+        with pytest.raises(RunInProgress):
+            with exclusive_run(spark, lock, expire_seconds=1.0):
+                pass
 
 
 def test_command_line_runs_a_catalog_job(spark, data_dir):

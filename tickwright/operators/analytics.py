@@ -8,12 +8,11 @@ so a dominant symbol is spread over many tasks.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType, TimestampType
 
-from tickwright.functions.arithmetic import change_from
+from tickwright.functions.arithmetic import change_from, pct_change
 from tickwright.functions.timeparts import DAY_US
 from tickwright.operators.series import (
     CTX,
@@ -27,35 +26,34 @@ from tickwright.operators.series import (
 
 
 def rolling_volatility(
-    processed: DataFrame,
+    ticks: DataFrame,
     rows: int = 24,
     target_rows: int = DEFAULT_TARGET_ROWS,
     rows_at_most: int | None = None,
 ) -> DataFrame:
-    """Sample standard deviation of the last ``rows`` percent changes at every tick (rows, not hours)."""
-    cols = processed.select("symbol", "timestamp", "price", "price_change_pct")
-    sdf = segment(cols, target_rows=target_rows, rows_at_most=rows_at_most)
-    data = with_context(sdf, rows - 1, ["timestamp", "price", "price_change_pct"])
-    w = sdf.window().rowsBetween(1 - rows, 0)
-    return data.select(
-        "symbol",
-        "timestamp",
-        "price",
-        F.stddev_samp("price_change_pct").over(w).alias("rolling_volatility"),
-        CTX,
-    ).where(~F.col(CTX)).drop(CTX)
+    """Sample standard deviation of the last ``rows`` percent changes at every tick (rows, not hours).
+
+    Changes are taken in the same window as the deviation, so repeated ticks keep
+    one order in both and the result does not depend on how rows are stored.
+    """
+    sdf = segment(ticks.select("symbol", "timestamp", "price"), target_rows=target_rows, rows_at_most=rows_at_most)
+    w = sdf.window()
+    data = with_context(sdf, rows, ["timestamp", "price"]).select("*", pct_change("price", F.lag("price").over(w)).alias("_change"))
+    deviation = F.stddev_samp("_change").over(w.rowsBetween(1 - rows, 0)).alias("rolling_volatility")
+    return data.select("symbol", "timestamp", "price", deviation, CTX).where(~F.col(CTX)).drop(CTX)
 
 
 def moving_average_crossovers(
-    processed: DataFrame,
+    ticks: DataFrame,
+    periods: int = 5,
     target_rows: int = DEFAULT_TARGET_ROWS,
     rows_at_most: int | None = None,
 ) -> DataFrame:
-    """Ticks where the price crosses its moving average, ``up`` or ``down``, compared in double."""
-    cols = processed.select("symbol", "timestamp", "price", "moving_avg")
-    sdf = segment(cols, target_rows=target_rows, rows_at_most=rows_at_most)
-    data = with_context(sdf, 1, ["timestamp", "price", "moving_avg"])
+    """Ticks where the price crosses its ``periods``-row moving average, ``up`` or ``down``, compared in double."""
+    sdf = segment(ticks.select("symbol", "timestamp", "price"), target_rows=target_rows, rows_at_most=rows_at_most)
     w = sdf.window()
+    average = F.avg("price").over(w.rowsBetween(1 - periods, 0)).alias("moving_avg")
+    data = with_context(sdf, periods, ["timestamp", "price"]).select("*", average)
     p, ma = F.col("price").cast("double"), F.col("moving_avg")
     pp, pma = F.lag(F.col("price").cast("double")).over(w), F.lag("moving_avg").over(w)
     marked = data.select(
@@ -154,43 +152,38 @@ def max_drawdown(
     )
 
 
-EMA_SCHEMA = StructType(
-    [
-        StructField("symbol", StringType()),
-        StructField("timestamp", TimestampType()),
-        StructField("price", FloatType()),
-        StructField("ema", DoubleType()),
-    ]
-)
+EMA_BLOCK = 256
 
-# Context rows before a segment of a split symbol. Their weight in the first
-# row of the segment is (1 - alpha) ** 600, below 1e-100: far under double
-# resolution even for float prices spanning their whole range.
-EMA_CONTEXT_ROWS = 600
 
-
-def _ema_segment(alpha: float):
+def _decayed_sums(prices: np.ndarray, alpha: float, before: float) -> np.ndarray:
+    """``e[i] = alpha * prices[i] + (1 - alpha) * e[i - 1]`` with ``before`` ahead of the first, block by block."""
     keep = 1.0 - alpha
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "price"], na_position="first", kind="mergesort")
-        prices = pdf["price"].to_numpy(dtype=np.float64)
-        out = np.empty(len(prices), dtype=np.float64)
-        ema = prices[0] if len(prices) else 0.0
-        for i, p in enumerate(prices):
-            ema = p if i == 0 else alpha * p + keep * ema
-            out[i] = ema
-        if len(prices) and bool(pdf["_inf_before"].fillna(False).iloc[0]):
-            out[:] = np.inf
-        own = ~pdf[CTX].to_numpy(dtype=bool)
-        return pd.DataFrame(
-            {
-                "symbol": pdf["symbol"].to_numpy()[own],
-                "timestamp": pdf["timestamp"].to_numpy()[own],
-                "price": pdf["price"].to_numpy(dtype=np.float32)[own],
-                "ema": out[own],
-            }
-        )
+    steps = np.arange(EMA_BLOCK)
+    gaps = steps[:, None] - steps
+    weights = np.where(gaps >= 0, alpha * keep ** np.maximum(gaps, 0), 0.0)
+    padded = np.zeros(-(-len(prices) // EMA_BLOCK) * EMA_BLOCK)
+    padded[: len(prices)] = prices
+    out = padded.reshape(-1, EMA_BLOCK) @ weights.T
+    fade = keep ** (steps + 1)
+    for row in out:
+        row += fade * before
+        before = row[-1]
+    return out.reshape(-1)[: len(prices)]
+
+
+def _ema_of_segments(alpha: float):
+    """Each tick's average over its own segment, and its place there; infinite prices stay out."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("_null", "descending"), ("_us", "ascending"), ("price", "ascending")])
+        prices = rows["price"].to_numpy().astype(np.float64)
+        finite = np.where(np.isinf(prices), 0.0, prices)
+        # The first segment of a series starts at its first price, later ones at zero.
+        first = float(finite[0]) if rows["_first"][0].as_py() else 0.0
+        local = _decayed_sums(finite, alpha, first)
+        local[np.logical_or.accumulate(np.isinf(prices))] = np.inf
+        columns = {c: rows[c] for c in ("symbol", SEG, "_us", "price")}
+        return pa.table({**columns, "_local": pa.array(local), "_place": pa.array(np.arange(1, len(prices) + 1))})
 
     return run
 
@@ -200,24 +193,36 @@ def exponential_moving_average(
 ) -> DataFrame:
     """EMA of price per symbol with alpha = 2 / (periods + 1), seeded with the first price.
 
-    The recurrence is sequential, so each segment runs it in a grouped pandas
-    function. A split symbol's segment starts from context rows, and an
-    infinite price anywhere before it (which keeps the EMA infinite) is carried.
+    Over a segment the recurrence is a linear map of the average before it:
+    the segment's own part plus (1 - alpha) ** n times that average. Segments
+    are therefore worked out side by side, and a split symbol's maps are then
+    chained over its few segments. An infinite price keeps the average infinite.
     """
     alpha = 2.0 / (periods + 1)
     sdf = segment(processed.select("symbol", "timestamp", "price"), target_rows=target_rows, rows_at_most=rows_at_most)
-    data = with_context(sdf, EMA_CONTEXT_ROWS, ["timestamp", "price"])
-    carry = segment_carry(sdf, {"_inf_before": (F.max(F.col("price") == F.lit(float("inf"))), "max")})
-    data = join_carry(data, carry, "symbol", ["_inf_before"]).select(
-        "symbol",
-        SEG,
-        "timestamp",
-        F.unix_micros("timestamp").alias("_us"),
-        "price",
-        CTX,
-        F.col("_inf_before").cast("boolean").alias("_inf_before"),
+    rows = sdf.df
+    if sdf.hot is None:
+        rows = rows.withColumn("_first", F.lit(True))
+    else:
+        first = rows.groupBy("symbol").agg(F.min(SEG).alias("_least"))
+        rows = rows.join(first, "symbol").withColumn("_first", F.col(SEG) == F.col("_least"))
+    us = F.unix_micros("timestamp")
+    local = rows.select("symbol", SEG, us.alias("_us"), us.isNull().cast("int").alias("_null"), "price", "_first").groupBy("symbol", SEG).applyInArrow(
+        _ema_of_segments(alpha), f"symbol string, {SEG} long, _us long, price float, _local double, _place long"
     )
-    return data.groupBy("symbol", SEG).applyInPandas(_ema_segment(alpha), EMA_SCHEMA)
+    average = F.col("_local")
+    if sdf.hot is not None:
+        local = local.checkpoint()
+        ends = local.groupBy("symbol", SEG).agg(F.max_by("_local", "_place").alias("part"), F.max("_place").alias("n"))
+        earlier = F.collect_list(F.struct("part", "n")).over(Window.partitionBy("symbol").orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1))
+        endless = F.lit(float("inf"))
+        chained = F.aggregate(
+            earlier, F.lit(0.0), lambda e, s: F.when(e == endless, e).otherwise(s["part"] + e * F.pow(F.lit(1.0 - alpha), s["n"]))
+        )
+        local = local.join(ends.select("symbol", SEG, chained.alias("_before")), ["symbol", SEG])
+        faded = F.pow(F.lit(1.0 - alpha), F.col("_place"))
+        average = F.when(F.col("_before") == endless, endless).otherwise(average + F.col("_before") * faded)
+    return local.select("symbol", F.timestamp_micros("_us").alias("timestamp"), "price", average.alias("ema"))
 
 
 __all__ = [

@@ -27,16 +27,18 @@ def add_indicators(
     periods: int = 5,
     target_rows: int = DEFAULT_TARGET_ROWS,
     rows_at_most: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Clean ticks (symbol, timestamp, price) → processed rows.
 
     ``moving_avg`` is the mean of the row and up to ``periods - 1`` rows before
     it, ``previous_price`` the price of the row before, ``price_change_pct`` the
     change from it, and ``date`` the UTC day of the timestamp. One shuffle, on
-    (symbol, segment), serves both windows. ``rows_at_most`` bounds the input
-    size when known (see :func:`tickwright.operators.series.segment`).
+    (symbol, segment), serves both windows. ``rows_at_most`` and ``sizes`` bound
+    the input when known (see :func:`tickwright.operators.series.segment`).
     """
-    sdf = segment(clean.select("symbol", "timestamp", "price"), target_rows=target_rows, rows_at_most=rows_at_most)
+    ticks = clean.select("symbol", "timestamp", "price")
+    sdf = segment(ticks, target_rows=target_rows, rows_at_most=rows_at_most, sizes=sizes)
     rows = with_context(sdf, max(periods - 1, 1), ["timestamp", "price"])
     w = sdf.window()
     out = rows.select(

@@ -5,7 +5,10 @@ task, and adaptive execution cannot split a window partition. A densely
 polled pair can hold a large share of all rows, so series work here runs on
 *segments*: each symbol with more than ``target_rows`` valid ticks is cut into
 time slices of roughly ``target_rows`` rows, and every other symbol is one
-segment. The window is then partitioned by (symbol, segment).
+segment. The window is then partitioned by (symbol, segment). Slices end at time
+quantiles of the symbol's own ticks, so a stray tick decades away or a burst of
+polling leaves no segment much larger than the others. Ticks of one instant stay
+together.
 
 Row-counted frames (moving average, previous price, rolling deviation) need
 the last few rows of the preceding segments; :func:`with_context` copies them
@@ -32,9 +35,12 @@ HOT = "_hot"
 # context rows, small enough for one task to sort in memory.
 DEFAULT_TARGET_ROWS = 4_000_000
 
-# The split-symbol table has at most rows / target_rows entries; it is broadcast
-# only below this many rows and joined normally above.
-BROADCAST_ROWS_LIMIT = 200_000
+# The table of split symbols and their cuts is broadcast only up to this many
+# cuts (8 bytes each) and joined normally above.
+BROADCAST_CUTS_LIMIT = 2_000_000
+
+# A symbol is cut at most this often; the quantile sketch keeps a few entries per cut.
+MOST_CUTS = 10_000
 
 _NULL_TS_SEGMENT = -1
 
@@ -70,54 +76,61 @@ def segment(
     price: str | None = "price",
     target_rows: int = DEFAULT_TARGET_ROWS,
     rows_at_most: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> Segmented:
     """Tag rows with a segment of their symbol's series.
 
-    One small aggregate finds the symbols above ``target_rows`` and the time
-    width that gives them segments of about that size; it is checkpointed to
-    the shared checkpoint folder so the plan does not recompute it. Rows with a
-    NULL time come first in a series, so for split symbols they form segment -1.
+    One small aggregate finds the symbols above ``target_rows``, and a quantile
+    sketch over those symbols alone finds where to cut them. Both are
+    checkpointed to the shared checkpoint folder so the plan does not recompute
+    them. Rows with a NULL time come first in a series, so for split symbols
+    they form segment -1.
+
     ``rows_at_most`` is an upper bound on the input rows when one is known
     cheaply; at or below ``target_rows`` no symbol can need splitting, and the
-    aggregate is skipped.
+    aggregate is skipped. ``sizes`` (key, count) gives upper bounds per symbol
+    from a cheaper scan than that of ``df``.
     """
+    unsplit = Segmented(df.withColumn(SEG, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), None, key, ts, price)
     if rows_at_most is not None and rows_at_most <= target_rows:
-        tagged = df.withColumn(SEG, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
-        return Segmented(tagged, None, key, ts, price)
+        return unsplit
+    counts = df.groupBy(key).count() if sizes is None else sizes
+    large = counts.where(F.col("count") > target_rows).checkpoint()
+    n_large, most = large.agg(F.count(F.lit(1)), F.max("count")).first()
+    if not n_large:
+        return unsplit
     us = F.unix_micros(F.col(ts))
-    stats = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi"))
-        .where((F.col("_n") > F.lit(target_rows)) & F.col("_lo").isNotNull())
-        .select(
-            key,
-            "_lo",
-            F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / F.ceil(F.col("_n") / F.lit(target_rows)))
-            .cast("long")
-            .alias("_width"),
-        )
-    )
-    hot = stats.checkpoint(eager=True)
-    n_hot = hot.count()
-    if n_hot == 0:
-        tagged = df.withColumn(SEG, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
-        return Segmented(tagged, None, key, ts, price)
-    side = F.broadcast(hot) if n_hot <= BROADCAST_ROWS_LIMIT else hot
-    seg = (
-        F.when(F.col("_width").isNull(), F.lit(0))
-        .when(F.col(ts).isNull(), F.lit(_NULL_TS_SEGMENT))
-        .otherwise(F.floor((us - F.col("_lo")) / F.col("_width")))
-        .cast("long")
-    )
-    tagged = (
-        df.join(side, key, "left")
-        .withColumn(SEG, seg)
-        .withColumn(HOT, F.col("_width").isNotNull())
-        .drop("_lo", "_width")
+    n_cuts = min(MOST_CUTS, 2 * -(-most // target_rows))
+    side = large.select(key)
+    rows = df.join(F.broadcast(side) if n_large <= BROADCAST_CUTS_LIMIT else side, key, "left_semi")
+    probabilities = F.array(*[F.lit(i / n_cuts) for i in range(1, n_cuts)])
+    found = rows.where(F.col(ts).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(us, probabilities, 20 * n_cuts).alias("_all")
     )
+    # Of the common quantiles each symbol takes as many as it needs.
+    pieces = F.least(F.ceil(F.col("_n") / F.lit(target_rows)), F.lit(n_cuts)).cast("int")
+    own = F.when(
+        pieces > 1,
+        F.array_distinct(
+            F.transform(F.sequence(F.lit(1), pieces - 1), lambda i: F.get("_all", F.floor(i * n_cuts / pieces).cast("int") - 1))
+        ),
+    ).otherwise(F.array().cast("array<bigint>"))
+    hot = found.select(key, own.alias("_cuts")).checkpoint()
+    few = n_large * n_cuts <= BROADCAST_CUTS_LIMIT
+    seg = F.when(F.col("_cuts").isNull(), 0).when(F.col(ts).isNull(), _NULL_TS_SEGMENT).otherwise(_cuts_up_to(us)).cast("long")
+    tagged = df.join(F.broadcast(hot) if few else hot, key, "left")
+    tagged = tagged.withColumn(SEG, seg).withColumn(HOT, F.col("_cuts").isNotNull()).drop("_cuts")
     return Segmented(tagged, hot.select(key), key, ts, price)
 
 
+def _cuts_up_to(us: Column) -> Column:
+    """How many of the sorted ``_cuts`` are at or before ``us``: first in strides of about their square root, then one by one."""
+    cuts = F.col("_cuts")
+    stride = F.greatest(F.ceil(F.sqrt(F.size(cuts))), F.lit(1)).cast("int")
+    strides = F.size(F.filter(cuts, lambda c, i: ((i + 1) % stride == 0) & (c <= us)))
+    return strides * stride + F.size(F.filter(F.slice(cuts, strides * stride + 1, stride), lambda c: c <= us))
+
+
 def with_context(sdf: Segmented, rows: int, columns: Sequence[str]) -> DataFrame:
     """Rows of ``sdf`` plus, per segment of a split symbol, the ``rows`` rows before it.
 

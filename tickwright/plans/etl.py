@@ -1,19 +1,23 @@
-"""The processed-table job: landed rows → valid ticks → indicators → date-partitioned Parquet."""
+"""The processed-table job: landed rows → valid ticks → indicators → a new version of the date-partitioned table."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tickwright.functions.parsing import has_quote
 from tickwright.operators.clean import clean_ticks
 from tickwright.operators.indicators import add_indicators
 from tickwright.operators.quality import quarantine_bad_rows
 from tickwright.operators.series import DEFAULT_TARGET_ROWS
-from tickwright.plans.lock import exclusive_run
+from tickwright.plans.incremental import without_files
+from tickwright.plans.lock import exclusive_run, table_lock
 from tickwright.sources.payloads import land_ticker_snapshots
 from tickwright.sources.processed import read_processed, write_processed
 from tickwright.sources.raw import read_raw_csv
+from tickwright.sources.versions import current_version
 
 log = logging.getLogger(__name__)
 
@@ -41,23 +45,41 @@ def rebuild(
     target_rows: int = DEFAULT_TARGET_ROWS,
     quarantine_path: str | None = None,
 ) -> int | None:
-    """Full rebuild of the processed table at ``out_path`` from landed text rows.
+    """Full rebuild of the processed table at ``out_path`` from landed text rows, under the table's lock.
 
-    Logs the raw row count (a scan that reads no column). When there
-    is no raw row or no valid tick it writes nothing, so the previous table
-    stays. Rows the cleaning drops can be set aside at ``quarantine_path``.
-    Returns the raw row count, or None when nothing was written.
+    Raw and processed rows are counted while they are written. When there is no
+    valid tick the write is not put in force, so the previous table stays. Rows
+    of withdrawn files are left out. Rows the cleaning drops can be set aside at
+    ``quarantine_path``. Returns the raw row count, or None when the table was
+    left as it was.
     """
-    if clean_ticks(landed).isEmpty():
+    with exclusive_run(landed.sparkSession, table_lock(out_path)):
+        return rebuild_locked(landed, out_path, periods, target_rows, quarantine_path)
+
+
+def rebuild_locked(
+    landed: DataFrame,
+    out_path: str,
+    periods: int = 5,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    quarantine_path: str | None = None,
+) -> int | None:
+    """:func:`rebuild` for a run that holds the table's lock already."""
+    version = current_version(landed.sparkSession, out_path)
+    landed = without_files(landed, version.withdrawn if version else [])
+    raw, written = Observation(), Observation()
+    # How many ticks a symbol can have at most is known from one column, without parsing prices.
+    sizes = landed.where(has_quote("symbol")).groupBy("symbol").count()
+    ticks = clean_ticks(landed.observe(raw, F.count(F.lit(1)).alias("rows")))
+    processed = add_indicators(ticks, periods=periods, target_rows=target_rows, sizes=sizes)
+    processed = processed.observe(written, F.count(F.lit(1)).alias("rows"))
+    if write_processed(processed, out_path, unless=lambda: not written.get["rows"]) is None:
         log.warning("no valid tick in the landed rows; the processed table is left as it was")
         return None
-    raw_rows = landed.count()
-    processed = add_indicators(clean_ticks(landed), periods=periods, target_rows=target_rows, rows_at_most=raw_rows)
-    write_processed(processed, out_path)
-    log.info("processed table rebuilt from %s raw rows", raw_rows)
+    log.info("processed table rebuilt from %s raw rows", raw.get["rows"])
     if quarantine_path is not None and {"source_file", "landed_at"} <= set(landed.columns):
         quarantine_bad_rows(landed).write.mode("overwrite").parquet(quarantine_path)
-    return raw_rows
+    return raw.get["rows"]
 
 
 def run_etl(
@@ -83,15 +105,15 @@ def hourly_run(spark: SparkSession, payloads: DataFrame, landing_path: str, out_
     """The hourly run: land archived responses as snapshots, then rebuild from every landed row.
 
     Landing finishes before the rebuild starts, the rebuild reads the landing
-    folder (plus ``earlier`` landed rows kept elsewhere, if given), and a lock
-    beside the output keeps runs from overlapping. Returns the processed table,
+    folder (plus ``earlier`` landed rows kept elsewhere, if given), and the
+    table's lock keeps runs from overlapping. Returns the processed table,
     or None when nothing valid was landed.
     """
-    with exclusive_run(spark, f"{out_path.rstrip('/')}.lock"):
+    with exclusive_run(spark, table_lock(out_path)):
         land_ticker_snapshots(payloads, landing_path)
         landed = read_raw_csv(spark, landing_path)
         if earlier is not None:
             landed = earlier.select("symbol", "price", "timestamp").unionByName(landed)
-        if rebuild(landed, out_path) is None:
+        if rebuild_locked(landed, out_path) is None:
             return None
     return read_processed(spark, out_path)

@@ -30,7 +30,9 @@ from tickwright.operators import (
     quality,
     reports,
 )
+from tickwright.functions.timeparts import utc_date
 from tickwright.operators.clean import clean_ticks as clean_rows
+from tickwright.operators.indicators import add_indicators
 from tickwright.plans import incremental, panels
 from tickwright.plans.etl import hourly_run, processed_rows, rebuild
 from tickwright.schema import PROCESSED_SCHEMA
@@ -223,31 +225,31 @@ def intraday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_volatility_24(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every tick, the deviation of the symbol's last 24 changes."""
     bound = _rows_at_most(spark, data_dir)
-    return analytics.rolling_volatility(processed(spark, data_dir, bound), rows=24, rows_at_most=bound)
+    return analytics.rolling_volatility(clean(spark, data_dir), rows=24, rows_at_most=bound)
 
 
 def rolling_24h_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every tick, the change from the symbol's last price at least 24 hours earlier."""
     bound = _rows_at_most(spark, data_dir)
-    return analytics.rolling_24h_change(processed(spark, data_dir, bound), rows_at_most=2 * bound)
+    return analytics.rolling_24h_change(clean(spark, data_dir), rows_at_most=2 * bound)
 
 
 def exponential_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every tick, the symbol's 5-period exponential moving average."""
     bound = _rows_at_most(spark, data_dir)
-    return analytics.exponential_moving_average(processed(spark, data_dir, bound), periods=5, rows_at_most=bound)
+    return analytics.exponential_moving_average(clean(spark, data_dir), periods=5, rows_at_most=bound)
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks where the price crosses its moving average, up or down."""
     bound = _rows_at_most(spark, data_dir)
-    return analytics.moving_average_crossovers(processed(spark, data_dir, bound), rows_at_most=bound)
+    return analytics.moving_average_crossovers(clean(spark, data_dir), rows_at_most=bound)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the largest fall from a running peak."""
     bound = _rows_at_most(spark, data_dir)
-    return analytics.max_drawdown(processed(spark, data_dir, bound), rows_at_most=bound)
+    return analytics.max_drawdown(clean(spark, data_dir), rows_at_most=bound)
 
 
 # --- lifecycle and quality --------------------------------------------------
@@ -391,6 +393,49 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_refresh(spark, table, new_rows, batch_id=f"landed>={REFRESH_CUTOFF.isoformat()}")
 
 
+def _landed_before(rows: DataFrame, days: int) -> dt.datetime | None:
+    """The instant ``days`` before the newest landing, or None without a row."""
+    newest = rows.select(F.max("landed_at")).first()[0]
+    return None if newest is None else newest - dt.timedelta(days=days)
+
+
+def retry_failed_run(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Run a refresh again that died after it had written its rows but before they were in force.
+
+    The table holds what landed before ``cutoff``, by default a week before the
+    newest landing. Returns the rows of each date before the failed run and
+    after the retry.
+    """
+    rows = landed(spark, data_dir)
+    cutoff = cutoff or _landed_before(rows, 7)
+    table = new_work_path(spark, "processed")
+    if cutoff is None or rebuild(rows.where(F.col("landed_at") < F.lit(cutoff)), table) is None:
+        write_processed(spark.createDataFrame([], PROCESSED_SCHEMA), table)
+    before = read_processed(spark, table)
+    new_rows = rows if cutoff is None else rows.where(F.col("landed_at") >= F.lit(cutoff))
+    # The dead run left files that no version names.
+    write_processed(clean_rows(new_rows).transform(add_indicators), table, unless=lambda: True)
+    incremental.incremental_refresh(spark, table, new_rows, batch_id="retried")
+    return incremental.rows_per_date(before, read_processed(spark, table))
+
+
+def withdraw_landed_files(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
+    """Build the table from all landed rows, then withdraw ``files``; returns the table without them.
+
+    By default these are the files with a row landed on the date a week before
+    that of the newest landing.
+    """
+    rows = landed(spark, data_dir)
+    table = new_work_path(spark, "processed")
+    if rebuild(rows, table) is None:
+        write_processed(spark.createDataFrame([], PROCESSED_SCHEMA), table)
+    if files is None:
+        day = F.date_sub(utc_date(F.max("landed_at")), 7).alias("day")
+        of_day = rows.join(rows.select(day), utc_date("landed_at") == F.col("day"), "left_semi")
+        files = [r[0] for r in of_day.select("source_file").distinct().collect()]
+    return incremental.withdraw_landed_files(spark, table, rows, files)
+
+
 # --- answering logged panel requests ------------------------------------------
 
 
@@ -437,7 +482,7 @@ def price_jump_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of whether each symbol's next tick goes up."""
     bound = _rows_at_most(spark, data_dir)
-    return direction.next_move_predictions(processed(spark, data_dir, bound), rows_at_most=bound)
+    return direction.next_move_predictions(clean(spark, data_dir), rows_at_most=bound)
 
 
 def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
