@@ -67,52 +67,52 @@ def moving_average_crossovers(
     return marked.where(~F.col(CTX) & F.col("direction").isNotNull()).drop(CTX)
 
 
+def as_of_prices(events: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
+    """For every question in ``events``, the symbol's newest tick at or before its time, as ``ref``.
+
+    An as-of lookup without a join. ``events`` holds ticks and questions alike,
+    with symbol, ``at`` and ``tick``: a struct that begins with the tick's time
+    and price, or NULL for a question. A running maximum of the ticks in time
+    order, those before questions at equal times, answers each question;
+    segments take the maximum of earlier segments as a carry. Columns of
+    questions stay.
+    """
+    rows = events.withColumn("_asks", F.col("tick").isNull().cast("int"))
+    sdf = segment(rows, ts="at", price="_asks", target_rows=target_rows, rows_at_most=rows_at_most)
+    w = sdf.window().rowsBetween(Window.unboundedPreceding, 0)
+    local = sdf.df.withColumn("ref", F.max("tick").over(w)).where("_asks = 1")
+    carry = segment_carry(sdf, {"_carry": (F.max("tick"), "max")})
+    if carry is not None:
+        local = local.join(carry, ["symbol", SEG], "left").withColumn("ref", F.greatest("ref", "_carry"))
+    return local.select(*[c for c in events.columns if c != "tick"], "ref")
+
+
 def rolling_24h_change(
-    processed: DataFrame,
+    ticks: DataFrame,
     target_rows: int = DEFAULT_TARGET_ROWS,
     lookback_us: int = DAY_US,
     rows_at_most: int | None = None,
 ) -> DataFrame:
     """Percent change from the symbol's last price at least 24 hours earlier.
 
-    An as-of lookup without a join: every tick is both a candidate, keyed at its
-    own time, and a query, keyed at its time minus 24 hours. A running maximum
-    of (time, price) over candidates, in key order with candidates before
-    queries at equal keys, hands each query the last candidate at or before its
-    key. Segments take the running maximum of earlier segments as a carry.
+    Read once, every tick becomes a tick at its own time and a question about
+    its time minus 24 hours.
     """
-    timed = processed.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp", "price")
     us = F.unix_micros("timestamp")
-    cand = timed.select(
-        "symbol",
-        F.col("timestamp").alias("_k"),
-        F.lit(0).alias("_kind"),
-        F.struct(us.alias("us"), F.col("price").alias("price")).alias("_cand"),
-        F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("float").alias("price"),
-    )
-    query = timed.select(
-        "symbol",
-        F.timestamp_micros(us - F.lit(lookback_us)).alias("_k"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("struct<us:bigint,price:float>").alias("_cand"),
-        "timestamp",
-        "price",
+    tick = F.struct(us.alias("us"), F.col("price").alias("price"))
+    nothing = F.lit(None).cast("struct<us:bigint,price:float>")
+    roles = F.array(
+        F.struct(F.col("timestamp").alias("at"), tick.alias("tick")),
+        F.struct(F.timestamp_micros(us - F.lit(lookback_us)).alias("at"), nothing.alias("tick")),
     )
-    both = cand.unionByName(query)
-    sdf = segment(both, ts="_k", price="_kind", target_rows=target_rows, rows_at_most=rows_at_most)
-    w = sdf.window().rowsBetween(Window.unboundedPreceding, 0)
-    local = sdf.df.select("symbol", SEG, "_kind", "timestamp", "price", F.max("_cand").over(w).alias("_ref"))
-    carry = segment_carry(sdf, {"_carry": (F.max("_cand"), "max")})
-    local = join_carry(local.where(F.col("_kind") == 1), carry, "symbol", ["_carry"])
-    ref = F.greatest(F.col("_ref"), F.col("_carry")) if carry is not None else F.col("_ref")
-    out = local.select("symbol", "timestamp", "price", ref.alias("_r"))
-    return out.select(
+    events = ticks.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp", "price", F.inline(roles))
+    found = as_of_prices(events, target_rows=target_rows, rows_at_most=rows_at_most)
+    return found.select(
         "symbol",
         "timestamp",
         "price",
-        F.col("_r.price").alias("ref_price"),
-        change_from(F.col("price"), F.col("_r.price")).alias("change_24h_pct"),
+        F.col("ref.price").alias("ref_price"),
+        change_from(F.col("price"), F.col("ref.price")).alias("change_24h_pct"),
     )
 
 
@@ -228,6 +228,7 @@ def exponential_moving_average(
 __all__ = [
     "rolling_volatility",
     "moving_average_crossovers",
+    "as_of_prices",
     "rolling_24h_change",
     "max_drawdown",
     "exponential_moving_average",

@@ -177,8 +177,18 @@ def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick look at ten processed rows."""
-    return reports.preview(processed(spark, data_dir))
+    """A quick look at ten processed rows.
+
+    The rows come from ten of the least active symbols that the first ticks
+    name, so only their series are worked out. A feed that does not begin with
+    ten symbols is processed whole.
+    """
+    ticks = clean(spark, data_dir)
+    some = ticks.select("symbol").limit(10_000).groupBy("symbol").count().orderBy("count", "symbol").limit(10)
+    names = [r["symbol"] for r in some.collect()]
+    if len(names) == 10:
+        ticks = ticks.where(F.col("symbol").isin(names))
+    return reports.preview(add_indicators(ticks, rows_at_most=_rows_at_most(spark, data_dir)))
 
 
 # --- candles and calendar statistics ---------------------------------------
@@ -466,7 +476,7 @@ def panel_variation_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_of_price_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged request naming a symbol, its last known price at the request time."""
-    return panels.as_of_price_at_request(processed(spark, data_dir), requests(spark, data_dir))
+    return panels.as_of_price_at_request(clean(spark, data_dir), requests(spark, data_dir))
 
 
 def correlation_to_flagship(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,13 @@ from tickwright.functions.parsing import parse_timestamp
 from tickwright.schema import RAW_CSV_SCHEMA
 
 
+# How landed snapshots are written and read: a quote within text is doubled, and text may hold line breaks.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
+
+# No text is this, so that a reader takes only a missing field for NULL and "" for empty text.
+MISSING = "\x01"
+
+
 def tolerant_reader(spark: SparkSession):
     """A reader that carries on past corrupt files and files that vanish after listing."""
     return (
@@ -28,7 +35,7 @@ def read_raw_csv(spark: SparkSession, path: str, with_file: bool = False) -> Dat
     df = (
         tolerant_reader(spark)
         .schema(RAW_CSV_SCHEMA)
-        .option("header", "true")
+        .options(**CSV_OPTIONS, nullValue=MISSING)
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .csv(path)
