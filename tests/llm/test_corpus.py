@@ -11,10 +11,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tickwright.llm import byte_pairs, packing, personal, piecewise, preference, quality, repeats, simhash, toxicity, wavelet
-from tickwright.llm.queries import SPLIT_PATTERN
+from tickwright.llm.byte_pairs import SPLIT_PATTERN
 from tickwright.llm.word_tokens import WordEncoder
 
 DOCS = "doc_id long, text string, lang string"
@@ -143,13 +144,43 @@ def test_byte_pairs_match_tiktoken(docs, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")) as f:
         ranks = byte_pairs.read_ranks(f.read())
     whole = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    rows = {r.doc_id: r for r in byte_pairs.encode(docs, ranks, SPLIT_PATTERN, frequent=50).collect()}
+    rows = {r.doc_id: r for r in byte_pairs.encode(docs, ranks, frequent=50).collect()}
     for doc, text in enumerate(texts):
         want = np.array(whole.encode_ordinary(text or ""), "<u4").tobytes()
         assert rows[doc].ids_sha256 == hashlib.sha256(want).hexdigest()
         assert rows[doc].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_words_are_cut_as_by_the_pattern():
+    draw = random.Random(21)
+    parts = ["a", "s", "re", "'", "'", "'ll", " ", " ", "\n", "\r\n", "1", "²", "é", "漢", "?!", "\x85", "\u2028", "\U0001f600"]
+    texts = [None, "", *("".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(5000))]
+    of, code, words = byte_pairs.split_words(pa.array(texts))
+    found: list[list[str]] = [[] for _ in texts]
+    for text, word in zip(of.tolist(), words.take(pa.array(code)).to_pylist()):
+        found[text].append(word)
+    assert found == [regex.findall(SPLIT_PATTERN, t or "") for t in texts]
+
+
+def test_a_word_of_a_million_letters_is_merged_like_any_other():
+    import tiktoken
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")) as f:
+        ranks = byte_pairs.read_ranks(f.read())
+    whole = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(22)
+    for letters, size in (("abcdefghij", 3000), ("ab", 3000), ("é漢a", 2000), ("a", 2001)):
+        word = "".join(draw.choices(letters, k=size))
+        assert byte_pairs.merge_long_word(word.encode(), ranks) == whole.encode_ordinary(word)
+    assert len(byte_pairs.merge_long_word(b"ab" * 500_000, ranks)) > 1000
+
+
+def test_rules_take_numbers_of_any_length():
+    # Made-up addresses whose last part has more zeros than a number may have digits.
+    assert personal.rule_spans("1.2.3." + "0" * 5000)[0] == ("ip", 0, 5006)
+    assert [s for s in personal.rule_spans("1.2.3.256 and 1.2.3." + "9" * 5000) if s[0] == "ip"] == []
+
+
 def test_fingerprints_tell_edited_texts_from_others(docs, texts):
     prints = piecewise.edit_fingerprints(docs).withColumn("near", piecewise.likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
     rows = {r.doc_id: r for r in prints.withColumn("next", piecewise.likeness(F.col("fingerprint"), F.col("next_fingerprint"))).collect()}

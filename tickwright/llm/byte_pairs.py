@@ -3,24 +3,123 @@
 A word begins as one token for each byte. A fold merges the neighbouring pair of
 lowest rank until no pair is known; ranks come from a hash table held in two
 literal arrays. Corpora repeat their words, so frequent ones are merged once and
-then looked up; the others are merged in the row of their document.
+then looked up; the others are merged in the row of their document. A word of
+thousands of bytes would cost its square in a fold, so very long ones keep their
+pairs in a heap instead.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections import Counter
+import heapq
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FACTOR = 1_540_483_477  # below 2**31, so a 32-bit key times it fits into a signed 64-bit integer
 GROUPS = 1 << 16
+LONG_WORD = 200  # bytes
+TEXT_BYTES = 1 << 22
+
+# How texts are cut into words before their bytes are merged.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+OTHER, LETTER, NUMBER, SPACE = range(4)
+
+
+@lru_cache(maxsize=1)
+def _classes() -> np.ndarray:
+    """The class of every code point, as SPLIT_PATTERN tells them apart."""
+    classes = np.zeros(0x110000, dtype=np.uint8)
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    every = "".join(map(chr, points))
+    for number, of_class in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for run in regex.finditer(of_class, every):
+            classes[points[run.start()] : points[run.end() - 1] + 1] = number
+    classes[0xD800:0xE000] = OTHER
+    return classes
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Text number and dictionary code of every match of SPLIT_PATTERN in ``texts``, in order, and the dictionary.
+
+    Works on all texts at once. A word starts where the class of characters
+    changes; a single space goes with the word after it, and what other white
+    space there is splits before its last character.
+    """
+    whole = "".join(texts.fill_null("").to_pylist())
+    points = np.frombuffer(whole.encode("utf-32-le"), "<u4")
+    sizes = pc.utf8_length(texts.fill_null("")).to_numpy(zero_copy_only=False).astype(np.int64)
+    opens = np.zeros(len(points) + 1, dtype=bool)  # where a text begins, or the last one ends
+    opens[np.cumsum(sizes)] = True
+    opens[0] = True
+    kind = _classes()[points]
+    starts = opens.copy()
+    starts[1:-1] |= kind[1:] != kind[:-1]
+    after_space = 1 + np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~opens[1:-1])
+    starts[after_space - 1] = True
+    starts[after_space] = points[after_space - 1] != 32
+    quotes = np.flatnonzero(points == 39)
+    quotes = quotes[starts[quotes]].tolist()  # not within a run of signs, nor after a space
+    for at in quotes:
+        ending = whole[at + 1 : at + 3]
+        size = 2 if ending in ("re", "ve", "ll") else 1 if ending[:1] in ("s", "t", "m", "d") else 0
+        if size and not opens[at + 1 : at + 1 + size].any():
+            starts[at + 1] = False
+            starts[at + 1 + size] = True
+    first = np.flatnonzero(starts)
+    width = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
+    place = np.concatenate(([0], np.cumsum(width)))
+    first = first[: np.searchsorted(first, len(points))]
+    offsets = np.append(place[first], place[-1])
+    words = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(whole.encode()))
+    coded = words.dictionary_encode()
+    text = np.repeat(np.arange(len(texts)), sizes)[first]
+    return text, coded.indices.to_numpy(), coded.dictionary
+
+
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Stretches of about TEXT_BYTES; a longer text is one of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + TEXT_BYTES)))
+        yield at, to
+        at = to
+
+
+def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word, with its known pairs in a heap by rank and place."""
+    parts = [word[i : i + 1] for i in range(len(word))]
+    after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+    heap = []
+
+    def offer(left: int) -> None:
+        if 0 <= left and after[left] < len(parts):
+            both = parts[left] + parts[after[left]]
+            if both in ranks:
+                heapq.heappush(heap, (ranks[both], left, both))
+
+    for left in range(len(parts)):
+        offer(left)
+    while heap:
+        _, left, both = heapq.heappop(heap)
+        right = after[left] if parts[left] else len(parts)
+        if right == len(parts) or parts[left] + parts[right] != both:
+            continue  # one of the two has been merged meanwhile
+        parts[left], parts[right] = both, b""
+        after[left] = after[right]
+        if after[left] < len(parts):
+            before[after[left]] = left
+        offer(left)
+        offer(before[left])
+    return [ranks[p] for p in parts if p]
 
 
 def read_ranks(lines: str) -> dict[bytes, int]:
@@ -85,22 +184,30 @@ def merger(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[..., DataFr
 
         return F.when(b.isNotNull(), _let(a * 65_536 + b, look_up))
 
-    def step(known: Column, tokens: Column) -> Column:
-        def merge(pairs: Column) -> Column:
+    def step(known: Column, state: Column) -> Column:
+        tokens, pairs = state["tokens"], state["pairs"]
+
+        def merge(lowest: Column) -> Column:
             def at(place: Column) -> Column:
-                rest = F.slice(tokens, place + 2, F.size(tokens))
-                return F.concat(F.slice(tokens, F.lit(1), place - 1), F.array(F.array_min(pairs)), rest)
+                end = F.size(tokens)
+                left = F.when(place > 1, F.array(joined(known, F.get(tokens, place - 2), lowest))).otherwise(F.slice(pairs, 1, 0))
+                right = F.when(place + 1 < end, F.array(joined(known, lowest, F.get(tokens, place + 1)))).otherwise(F.slice(pairs, 1, 0))
+                return F.struct(
+                    F.concat(F.slice(tokens, F.lit(1), place - 1), F.array(lowest), F.slice(tokens, place + 2, end)).alias("tokens"),
+                    F.concat(F.slice(pairs, F.lit(1), F.greatest(place - 2, F.lit(0))), left, right, F.slice(pairs, place + 2, end)).alias("pairs"),
+                )
 
-            lowest = F.array_min(pairs)
-            return F.when(lowest.isNull(), tokens).otherwise(_let(F.array_position(pairs, lowest).cast("int"), at))
+            return F.when(lowest.isNull(), state).otherwise(_let(F.array_position(pairs, lowest).cast("int"), at))
 
-        following = F.slice(tokens, 2, F.size(tokens))
-        return _let(F.zip_with(tokens, following, lambda a, b: joined(known, a, b)), merge)
+        return _let(F.array_min(pairs), merge)
 
     def fold(known: Column, word: Column) -> Column:
-        merges = F.sequence(F.lit(2), F.size(word))
-        merged = F.aggregate(merges, word, lambda tokens, _: step(known, tokens))
-        return F.when(F.size(word) < 2, word).otherwise(merged)
+        # A merge changes two pairs only; all others keep the rank they were found with.
+        following = F.slice(word, 2, F.size(word))
+        pairs = F.slice(F.zip_with(word, following, lambda a, b: joined(known, a, b)), F.lit(1), F.size(word) - 1)
+        start = F.struct(word.alias("tokens"), pairs.alias("pairs"))
+        merged = F.aggregate(F.sequence(F.lit(2), F.size(word)), start, lambda state, _: step(known, state))
+        return F.when(F.size(word) < 2, word).otherwise(merged["tokens"])
 
     def merge(words: DataFrame, column: str, nested: bool = False) -> DataFrame:
         def use(known: Column) -> Column:
@@ -112,33 +219,35 @@ def merger(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[..., DataFr
     return merge
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, frequent: int = 300_000) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 300_000) -> DataFrame:
     """Every text encoded and decoded again: (doc_id, n_tokens, ids_sha256, decoded_sha256).
 
-    Each match of ``pattern`` is a word of its own. The ``frequent`` commonest words
+    Each match of SPLIT_PATTERN is a word of its own. The ``frequent`` commonest words
     are merged once for all documents. A NULL text is empty. ``ids_sha256`` is over
     little-endian unsigned 32-bit ids.
     """
     merge = merger(docs.sparkSession, ranks)
-    pieces = {rank: token for token, rank in ranks.items()}
-    first = [ranks[bytes([b])] for b in range(256)]
-
-    def split(text: str | None) -> list[str]:
-        return regex.findall(pattern, text or "")
+    first = np.array([ranks[bytes([b])] for b in range(256)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(split(text.as_py()))
-                if len(seen) > 500_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-                    seen.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+            for at, to in _pieces(batch.column(0)):
+                _, code, words = split_words(batch.column(0)[at:to])
+                short = pc.less_equal(pc.binary_length(words), LONG_WORD)
+                n = pa.array(np.bincount(code, minlength=len(words)))
+                yield pa.RecordBatch.from_arrays([words.filter(short).cast(pa.string()), n.filter(short)], ["word", "n"])
+
+    def byte_lists(words: pa.Array) -> pa.Array:
+        """The byte tokens of each word."""
+        words = pa.concat_arrays([words.cast(pa.large_binary())])
+        _, offsets, data = words.buffers()
+        ends = np.frombuffer(offsets, np.int64)[: len(words) + 1]
+        tokens = first[np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]]
+        return pa.ListArray.from_arrays(pa.array((ends - ends[0]).astype(np.int32)), pa.array(tokens))
 
     @F.arrow_udf("array<long>")
     def byte_tokens(word: pa.Array) -> pa.Array:
-        return pa.array([[first[b] for b in w.as_py().encode()] for w in word], pa.list_(pa.int64()))
+        return byte_lists(word)
 
     words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     common = words.orderBy(F.desc("n"), "word").limit(frequent).repartition("word")
@@ -146,25 +255,67 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, frequent: int
     known = {w: np.array(t, "<u4").tobytes() for w, t in zip(merged["word"], merged["tokens"])}
     known = docs.sparkSession.sparkContext.broadcast(known)  # at most ``frequent`` words
 
+    def rare_of(text: np.ndarray, code: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes | None]]:
+        """Which words are merged in their row, each once for a text and in order; and the ids of the others."""
+        have = known.value
+        ids = [have.get(w) for w in words.to_pylist()]
+        for i in np.flatnonzero(pc.greater(pc.binary_length(words), LONG_WORD).to_numpy(zero_copy_only=False)):
+            ids[i] = np.array(merge_long_word(words[int(i)].as_py().encode(), ranks), "<u4").tobytes()
+        own = np.flatnonzero(np.array([x is None for x in ids], dtype=bool)[code])
+        pair, place = np.unique(text[own] * len(words) + code[own], return_index=True)
+        return own, pair[np.argsort(place)], ids
+
     @F.arrow_udf("array<array<long>>")
     def rare_words(text: pa.Array) -> pa.Array:
-        have = known.value
-        rare = [[w for w in dict.fromkeys(split(t.as_py())) if w not in have] for t in text]
-        return pa.array([[[first[b] for b in w.encode()] for w in own] for own in rare], pa.list_(pa.list_(pa.int64())))
+        out = []
+        for at, to in _pieces(text):
+            of, code, words = split_words(text[at:to])
+            _, pairs, _ = rare_of(of, code, words)
+            counts = np.bincount(pairs // max(len(words), 1), minlength=to - at)
+            lists = byte_lists(words.take(pa.array(pairs % max(len(words), 1))))
+            out.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), lists))
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.list_(pa.int64())))
+
+    tokens = sorted(ranks, key=ranks.get)
+    token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+    token_place = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+    token_size = np.zeros_like(token_place)
+    numbers = np.array([ranks[t] for t in tokens])
+    token_size[numbers] = [len(t) for t in tokens]
+    token_place[numbers] = np.cumsum(token_size[numbers]) - token_size[numbers]
+
+    def digests(texts: pa.Array, merged: pa.Array) -> Iterator[tuple[int, str, str]]:
+        text, code, words = split_words(texts)
+        own, pairs, parts = rare_of(text, code, words)
+        lists = merged.flatten()
+        lengths = np.diff(lists.offsets.to_numpy())
+        fixed = np.frombuffer(b"".join(p or b"" for p in parts), "<u4")
+        ids = np.concatenate((fixed, lists.flatten().to_numpy().astype("<u4")))
+        sizes = np.concatenate((np.array([len(p or b"") // 4 for p in parts], dtype=np.int64), lengths))
+        use = code.astype(np.int64)
+        order = np.argsort(pairs)
+        use[own] = len(parts) + order[np.searchsorted(pairs[order], text[own] * len(words) + code[own])]
+        found = _gather(ids, (np.cumsum(sizes) - sizes)[use], sizes[use])
+        decoded = _gather(token_bytes, token_place[found], token_size[found])
+        n = np.bincount(text, weights=sizes[use], minlength=len(texts)).astype(np.int64)
+        ends = np.cumsum(n)
+        byte_ends = np.append(0, np.cumsum(token_size[found]))
+        for end, size in zip(ends.tolist(), n.tolist()):
+            piece = decoded[byte_ends[end - size] : byte_ends[end]]
+            yield size, hashlib.sha256(found[end - size : end]).hexdigest(), hashlib.sha256(piece).hexdigest()
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        have = known.value
         for batch in batches:
-            rows = []
-            for text, merged in zip(batch.column(1), batch.column(2)):
-                own = split(text.as_py())
-                rare = [w for w in dict.fromkeys(own) if w not in have]
-                now = {w: np.array(t.as_py(), "<u4").tobytes() for w, t in zip(rare, merged)} if rare else {}
-                ids = b"".join([have.get(w) or now[w] for w in own])
-                decoded = b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-            if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            for at, to in _pieces(batch.column(1)):
+                rows = digests(batch.column(1)[at:to], batch.column(2)[at:to])
+                columns = [batch.column(0)[at:to], *map(pa.array, zip(*rows))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     marked = docs.select("doc_id", "text", rare_words("text").alias("rare"))
     return merge(marked, "rare", nested=True).mapInArrow(finish, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` at ``starts``, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]

@@ -26,6 +26,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TRIGGER = re.compile(r"[0-9@]")
 WINDOW, STRIDE = 64, 32
+TRAINING_CHARS = 1 << 16
 Span = tuple[str, int, int]
 
 
@@ -46,12 +47,17 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(twice[int(d)] for d in digits[-2::-2])) % 10 == 0
 
 
+def _at_most_255(digits: str) -> bool:
+    digits = digits.lstrip("0")  # a part may have more zeros than int() takes digits
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def rule_spans(text: str) -> list[Span]:
     """Spans of regular forms, by kind and then by start; matches of a kind do not overlap."""
     if not TRIGGER.search(text):
         return []
     found = list(_emails(text))
-    found += [("ip", *m.span()) for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups())]
+    found += [("ip", *m.span()) for m in ADDRESS.finditer(text) if all(_at_most_255(p) for p in m.groups())]
     for m in CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and _luhn(digits):
@@ -243,11 +249,14 @@ def find_spans(tagger: SpanTagger, text: str) -> tuple[list[Span], list[Span]]:
 def train_on_rules(docs: DataFrame, rows: int = 1500) -> SpanTagger:
     """A tagger fitted to spans that the rules find in at most about ``rows`` texts with digits or @ signs.
 
-    Each phone number also takes part without its country code, a form that the
+    Of a text longer than TRAINING_CHARS a stretch of that length takes part,
+    from anywhere in it. Each phone number also takes part without its country code, a form that the
     rules leave out.
     """
     held = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
-    drawn = held.select("doc_id", F.substring("text", 1, 1 << 16).alias("text")).sample(min(1.0, rows / max(held.count(), 1)), seed=2)
+    spare = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("text"), spare) + 1).cast("int")
+    drawn = held.select("doc_id", F.col("text").substr(start, F.lit(TRAINING_CHARS)).alias("text")).sample(min(1.0, rows / max(held.count(), 1)), seed=2)
     texts = [r.text for r in drawn.limit(2 * rows).collect()]
     spans = [rule_spans(t) for t in texts]
     for text, found in list(zip(texts, spans)):

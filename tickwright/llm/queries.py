@@ -24,10 +24,6 @@ from tickwright.llm.word_tokens import read_text
 from tickwright.session import new_work_path
 
 
-# How the rank files' tokenizer cuts a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
 
@@ -110,7 +106,7 @@ def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text that they decode to."""
     ranks = byte_pairs.read_ranks(read_text(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
-    return byte_pairs.encode(_documents(spark, folder), ranks, SPLIT_PATTERN)
+    return byte_pairs.encode(_documents(spark, folder), ranks)
 
 
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
