@@ -219,7 +219,7 @@ def merger(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[..., DataFr
     return merge
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 300_000) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 600_000) -> DataFrame:
     """Every text encoded and decoded again: (doc_id, n_tokens, ids_sha256, decoded_sha256).
 
     Each match of SPLIT_PATTERN is a word of its own. The ``frequent`` commonest words
