@@ -178,9 +178,11 @@ def _ema_of_segments(alpha: float):
         rows = rows.sort_by([("_null", "descending"), ("_us", "ascending"), ("price", "ascending")])
         prices = rows["price"].to_numpy().astype(np.float64)
         finite = np.where(np.isinf(prices), 0.0, prices)
-        # The first segment of a series starts at its first price, later ones at zero.
-        first = float(finite[0]) if rows["_first"][0].as_py() else 0.0
-        local = _decayed_sums(finite, alpha, first)
+        # A series starts at its first price, a later segment of it at zero.
+        if rows["_first"][0].as_py():
+            local = np.concatenate((finite[:1], _decayed_sums(finite[1:], alpha, float(finite[0]))))
+        else:
+            local = _decayed_sums(finite, alpha, 0.0)
         local[np.logical_or.accumulate(np.isinf(prices))] = np.inf
         columns = {c: rows[c] for c in ("symbol", SEG, "_us", "price")}
         return pa.table({**columns, "_local": pa.array(local), "_place": pa.array(np.arange(1, len(prices) + 1))})
