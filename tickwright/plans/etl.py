@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.parsing import has_quote
@@ -47,8 +47,8 @@ def rebuild(
 ) -> int | None:
     """Full rebuild of the processed table at ``out_path`` from landed text rows, under the table's lock.
 
-    Raw and processed rows are counted while they are written. When there is no
-    valid tick the write is not put in force, so the previous table stays. Rows
+    When there is no valid tick the write is not put in force, so the previous
+    table stays. Rows
     of withdrawn files are left out. Rows the cleaning drops can be set aside at
     ``quarantine_path``. Returns the raw row count, or None when the table was
     left as it was.
@@ -67,19 +67,18 @@ def rebuild_locked(
     """:func:`rebuild` for a run that holds the table's lock already."""
     version = current_version(landed.sparkSession, out_path)
     landed = without_files(landed, version.withdrawn if version else [])
-    raw, written = Observation(), Observation()
-    # How many ticks a symbol can have at most is known from one column, without parsing prices.
-    sizes = landed.where(has_quote("symbol")).groupBy("symbol").count()
-    ticks = clean_ticks(landed.observe(raw, F.count(F.lit(1)).alias("rows")))
-    processed = add_indicators(ticks, periods=periods, target_rows=target_rows, sizes=sizes)
-    processed = processed.observe(written, F.count(F.lit(1)).alias("rows"))
-    if write_processed(processed, out_path, unless=lambda: not written.get["rows"]) is None:
+    # One scan of one column tells the raw rows and how many ticks a symbol can have at most.
+    sizes = landed.groupBy("symbol").count().checkpoint()
+    raw_rows = sizes.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    ticks = clean_ticks(landed)
+    processed = add_indicators(ticks, periods=periods, target_rows=target_rows, sizes=sizes.where(has_quote("symbol")))
+    if write_processed(processed, out_path, keep_if_empty=True) is None:
         log.warning("no valid tick in the landed rows; the processed table is left as it was")
         return None
-    log.info("processed table rebuilt from %s raw rows", raw.get["rows"])
+    log.info("processed table rebuilt from %s raw rows", raw_rows)
     if quarantine_path is not None and {"source_file", "landed_at"} <= set(landed.columns):
         quarantine_bad_rows(landed).write.mode("overwrite").parquet(quarantine_path)
-    return raw.get["rows"]
+    return raw_rows
 
 
 def run_etl(

@@ -38,7 +38,7 @@ from tickwright.plans.etl import hourly_run, processed_rows, rebuild
 from tickwright.schema import PROCESSED_SCHEMA
 from tickwright.session import new_work_path, use_utc
 from tickwright.sources import payloads as payload_ops
-from tickwright.sources.processed import read_processed, register_table, sql_over_view, write_processed
+from tickwright.sources.processed import read_processed, register_table, sql_over_view, stage_rows, write_processed
 from tickwright.sources.raw import read_landed_table, read_raw_csv, type_raw
 
 UTC = dt.timezone.utc
@@ -424,7 +424,7 @@ def retry_failed_run(spark: SparkSession, data_dir: str, cutoff: dt.datetime | N
     before = read_processed(spark, table)
     new_rows = rows if cutoff is None else rows.where(F.col("landed_at") >= F.lit(cutoff))
     # The dead run left files that no version names.
-    write_processed(clean_rows(new_rows).transform(add_indicators), table, unless=lambda: True)
+    stage_rows(clean_rows(new_rows).transform(add_indicators), table)
     incremental.incremental_refresh(spark, table, new_rows, batch_id="retried")
     return incremental.rows_per_date(before, read_processed(spark, table))
 

@@ -79,7 +79,7 @@ FROM processed WHERE symbol = '{FLAGSHIP}' AND {_IN_RANGE}"""
 
 # The rows that landed before the last week, and those outside every file that landed on its first day.
 _NEWEST = "(SELECT MAX(landed_at) FROM raw_ticks)"
-_EARLIER_ROWS = f"(SELECT * FROM raw_ticks WHERE landed_at < {_NEWEST} - INTERVAL 7 DAY)"
+_EARLIER_ROWS = f"(SELECT * FROM raw_ticks WHERE landed_at < {_NEWEST} - INTERVAL 168 HOUR)"
 _UTC_DAY = "CAST(timezone('UTC', CAST({} AS TIMESTAMPTZ)) AS DATE)"
 _KEPT_ROWS = (
     "(SELECT * FROM raw_ticks WHERE source_file NOT IN (SELECT source_file FROM raw_ticks WHERE "
