@@ -219,11 +219,23 @@ def merger(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[..., DataFr
     return merge
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 300_000) -> DataFrame:
+def _commonest(words: DataFrame, most: int) -> DataFrame:
+    """About the ``most`` rows with the highest n, without sorting them."""
+    step = F.floor(F.log2("n") * 16)
+    left = most
+    for row in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # at most 1008 rows
+        if row["count"] > left:
+            drawn = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) < 1_000_000 * left / row["count"]
+            return words.where((step > row["step"]) | ((step == row["step"]) & drawn))
+        left -= row["count"]
+    return words
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 1_000_000) -> DataFrame:
     """Every text encoded and decoded again: (doc_id, n_tokens, ids_sha256, decoded_sha256).
 
-    Each match of SPLIT_PATTERN is a word of its own. The ``frequent`` commonest words
-    are merged once for all documents. A NULL text is empty. ``ids_sha256`` is over
+    Each match of SPLIT_PATTERN is a word of its own. About the ``frequent`` commonest of
+    the words that occur more than once are merged once for all documents. A NULL text is empty. ``ids_sha256`` is over
     little-endian unsigned 32-bit ids.
     """
     merge = merger(docs.sparkSession, ranks)
@@ -250,20 +262,34 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 300_000) ->
         return byte_lists(word)
 
     words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    common = words.orderBy(F.desc("n"), "word").limit(frequent).repartition("word")
-    merged = merge(common.select("word", byte_tokens("word").alias("tokens")), "tokens").toPandas()
-    known = {w: np.array(t, "<u4").tobytes() for w, t in zip(merged["word"], merged["tokens"])}
-    known = docs.sparkSession.sparkContext.broadcast(known)  # at most ``frequent`` words
-
-    def rare_of(text: np.ndarray, code: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes | None]]:
-        """Which words are merged in their row, each once for a text and in order; and the ids of the others."""
-        have = known.value
-        ids = [have.get(w) for w in words.to_pylist()]
-        for i in np.flatnonzero(pc.greater(pc.binary_length(words), LONG_WORD).to_numpy(zero_copy_only=False)):
-            ids[i] = np.array(merge_long_word(words[int(i)].as_py().encode(), ranks), "<u4").tobytes()
-        own = np.flatnonzero(np.array([x is None for x in ids], dtype=bool)[code])
-        pair, place = np.unique(text[own] * len(words) + code[own], return_index=True)
-        return own, pair[np.argsort(place)], ids
+    common = _commonest(words.where("n > 1").checkpoint(), frequent).select("word", byte_tokens("word").alias("tokens"))
+    merged = merge(common, "tokens").select("word", F.col("tokens").cast("array<int>")).toArrow().combine_chunks()
+    lists = pa.concat_arrays(merged["tokens"].chunks or [pa.array([], pa.list_(pa.int32()))])
+    known_words = pa.concat_arrays([pa.array([], pa.large_string()), *merged["word"].cast(pa.large_string()).chunks])
+    known_ends = lists.offsets.to_numpy()
+    known = docs.sparkSession.sparkContext.broadcast((known_words, known_ends, lists.values.to_numpy().astype("<u4")))  # about ``frequent`` words
+
+    def rare_of(text: np.ndarray, code: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words are merged in their row, each once for a text and in order; and the places of the others in ``known``."""
+        place = pc.fill_null(pc.index_in(words, value_set=known.value[0]), -1).to_numpy(zero_copy_only=False)
+        short = pc.less_equal(pc.binary_length(words), LONG_WORD).to_numpy(zero_copy_only=False)
+        own = np.flatnonzero(((place < 0) & short)[code])
+        pair, first_use = np.unique(text[own] * len(words) + code[own], return_index=True)
+        return own, pair[np.argsort(first_use)], place
+
+    def fixed_ids(words: pa.Array, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words that are not merged in their row, one after another, and how many each has."""
+        _, ends, ids = known.value
+        sizes = np.where(place < 0, 0, ends[place + 1] - ends[place]).astype(np.int64)
+        found = _gather(ids, ends[place].astype(np.int64), sizes)
+        long = np.flatnonzero(pc.greater(pc.binary_length(words), LONG_WORD).to_numpy(zero_copy_only=False))
+        if len(long):
+            merged = [np.array(merge_long_word(words[int(i)].as_py().encode(), ranks), "<u4") for i in long]
+            before = (np.cumsum(sizes) - sizes)[long]
+            parts = [part for own, part in zip(merged, np.split(found, before)[1:]) for part in (own, part)]
+            found = np.concatenate((found[: before[0]], *parts))
+            sizes[long] = [len(m) for m in merged]
+        return found, sizes
 
     @F.arrow_udf("array<array<long>>")
     def rare_words(text: pa.Array) -> pa.Array:
@@ -286,15 +312,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 300_000) ->
 
     def digests(texts: pa.Array, merged: pa.Array) -> Iterator[tuple[int, str, str]]:
         text, code, words = split_words(texts)
-        own, pairs, parts = rare_of(text, code, words)
+        own, pairs, place = rare_of(text, code, words)
         lists = merged.flatten()
         lengths = np.diff(lists.offsets.to_numpy())
-        fixed = np.frombuffer(b"".join(p or b"" for p in parts), "<u4")
+        fixed, fixed_sizes = fixed_ids(words, place)
         ids = np.concatenate((fixed, lists.flatten().to_numpy().astype("<u4")))
-        sizes = np.concatenate((np.array([len(p or b"") // 4 for p in parts], dtype=np.int64), lengths))
+        sizes = np.concatenate((fixed_sizes, lengths))
         use = code.astype(np.int64)
         order = np.argsort(pairs)
-        use[own] = len(parts) + order[np.searchsorted(pairs[order], text[own] * len(words) + code[own])]
+        use[own] = len(words) + order[np.searchsorted(pairs[order], text[own] * len(words) + code[own])]
         found = _gather(ids, (np.cumsum(sizes) - sizes)[use], sizes[use])
         decoded = _gather(token_bytes, token_place[found], token_size[found])
         n = np.bincount(text, weights=sizes[use], minlength=len(texts)).astype(np.int64)
