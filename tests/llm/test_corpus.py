@@ -151,6 +151,13 @@ def test_byte_pairs_match_tiktoken(docs, texts):
         assert rows[doc].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_the_commonest_words_are_about_as_many_as_asked_for(spark):
+    words = spark.range(3000).selectExpr("cast(id as string) word", "if(id < 100, 1000 + id, 2) n")
+    found = [int(r.word) for r in byte_pairs._commonest(words, 1000).collect()]
+    assert set(range(100)) <= set(found) and 800 < len(found) < 1200
+    assert byte_pairs._commonest(words, 3000).count() == 3000
+
+
 def test_words_are_cut_as_by_the_pattern():
     draw = random.Random(21)
     parts = ["a", "s", "re", "'", "'", "'ll", " ", " ", "\n", "\r\n", "1", "²", "é", "漢", "?!", "\x85", "\u2028", "\U0001f600"]
@@ -248,6 +255,20 @@ def test_quality_statistics_and_odd_tables(spark, docs):
     assert quality.judge_quality(docs.limit(0), labels).count() == 0
 
 
+def test_texts_abnormal_in_any_direction_are_rejected(spark):
+    # Made-up junk: labelled examples are full of symbols; the others have only single letters, or very few words.
+    draw = random.Random(8)
+    good = [_words(i, 120) for i in range(600)]
+    marked = [_words(i, 80) + " #$%" * 40 + _words(i + 1000, 20) for i in range(60)]
+    letters = [" ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=100)) for _ in range(40)]
+    few = [" ".join(draw.choices(["ab", "cd", "ef", "gh", "ij", "kl", "mn", "op", "qr", "st", "uv", "wx"], k=80)) for _ in range(40)]
+    rows = [*good, *marked, *letters, *few]
+    labels = spark.createDataFrame([(i, int(i < 600)) for i in range(100, 660)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame([(i, t, "en") for i, t in enumerate(rows)], DOCS), labels).collect()}
+    assert sum(kept[i] for i in range(600)) >= 590
+    assert not any(kept[i] for i in range(600, len(rows)))
+
+
 def test_personal_data_rules_match_plain_patterns():
     draw = random.Random(6)
     for _ in range(5000):
