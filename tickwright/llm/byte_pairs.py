@@ -84,11 +84,11 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return text, coded.indices.to_numpy(), coded.dictionary
 
 
-def _pieces(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Stretches of about TEXT_BYTES; a longer text is one of its own."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+def _pieces(lengths: pa.Array) -> Iterator[tuple[int, int]]:
+    """Stretches of rows with a total length of about TEXT_BYTES; a longer row is one of its own."""
+    ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
-    while at < len(texts):
+    while at < len(lengths):
         to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + TEXT_BYTES)))
         yield at, to
         at = to
@@ -243,7 +243,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to in _pieces(batch.column(0)):
+            for at, to in _pieces(pc.binary_length(batch.column(0))):
                 _, code, words = split_words(batch.column(0)[at:to])
                 short = pc.less_equal(pc.binary_length(words), LONG_WORD)
                 n = pa.array(np.bincount(code, minlength=len(words)))
@@ -291,16 +291,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 1_000_000)
             sizes[long] = [len(m) for m in merged]
         return found, sizes
 
-    @F.arrow_udf("array<array<long>>")
-    def rare_words(text: pa.Array) -> pa.Array:
-        out = []
-        for at, to in _pieces(text):
-            of, code, words = split_words(text[at:to])
-            _, pairs, _ = rare_of(of, code, words)
-            counts = np.bincount(pairs // max(len(words), 1), minlength=to - at)
-            lists = byte_lists(words.take(pa.array(pairs % max(len(words), 1))))
-            out.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), lists))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.list_(pa.int64())))
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ids of each text, with -1 - n in the place of the n-th of its words that are yet to be merged; and those words."""
+        for batch in batches:
+            for at, to in _pieces(pc.binary_length(batch.column(1))):
+                text, code, words = split_words(batch.column(1)[at:to])
+                own, pairs, place = rare_of(text, code, words)
+                fixed, sizes = fixed_ids(words, place)
+                counts = np.bincount(pairs // max(len(words), 1), minlength=to - at)
+                order = np.argsort(pairs)
+                nth = order[np.searchsorted(pairs[order], text[own] * len(words) + code[own])] - (np.cumsum(counts) - counts)[text[own]]
+                starts, n = (np.cumsum(sizes) - sizes)[code], sizes[code]
+                starts[own], n[own] = len(fixed) + np.arange(len(own)), 1
+                ids = _gather(np.concatenate((fixed.view(np.int32), (-1 - nth).astype(np.int32))), starts, n)
+                ends = np.cumsum(np.bincount(text, weights=n, minlength=to - at))
+                rare = byte_lists(words.take(pa.array(pairs % max(len(words), 1))))
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(np.append(0, e).astype(np.int32)), v) for e, v in ((ends, pa.array(ids)), (np.cumsum(counts), rare))
+                ]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[at:to], *lists], ["doc_id", "ids", "rare"])
 
     tokens = sorted(ranks, key=ranks.get)
     token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
@@ -310,35 +319,33 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 1_000_000)
     token_size[numbers] = [len(t) for t in tokens]
     token_place[numbers] = np.cumsum(token_size[numbers]) - token_size[numbers]
 
-    def digests(texts: pa.Array, merged: pa.Array) -> Iterator[tuple[int, str, str]]:
-        text, code, words = split_words(texts)
-        own, pairs, place = rare_of(text, code, words)
-        lists = merged.flatten()
-        lengths = np.diff(lists.offsets.to_numpy())
-        fixed, fixed_sizes = fixed_ids(words, place)
-        ids = np.concatenate((fixed, lists.flatten().to_numpy().astype("<u4")))
-        sizes = np.concatenate((fixed_sizes, lengths))
-        use = code.astype(np.int64)
-        order = np.argsort(pairs)
-        use[own] = len(words) + order[np.searchsorted(pairs[order], text[own] * len(words) + code[own])]
-        found = _gather(ids, (np.cumsum(sizes) - sizes)[use], sizes[use])
+    def digests(known_ids: pa.Array, rare: pa.Array) -> Iterator[tuple[int, str, str]]:
+        values = known_ids.flatten().to_numpy()
+        ends = np.cumsum(pc.list_value_length(known_ids).to_numpy())
+        first_rare = np.append(0, np.cumsum(pc.list_value_length(rare).to_numpy()))
+        merged = rare.flatten()
+        lengths = pc.list_value_length(merged).to_numpy().astype(np.int64)
+        starts, sizes = np.arange(len(values)), np.ones(len(values), dtype=np.int64)
+        open_places = np.flatnonzero(values < 0)
+        nth = first_rare[np.searchsorted(ends, open_places, "right")] - 1 - values[open_places]
+        starts[open_places], sizes[open_places] = len(values) + (np.cumsum(lengths) - lengths)[nth], lengths[nth]
+        found = _gather(np.concatenate((values.astype("<u4"), merged.flatten().to_numpy().astype("<u4"))), starts, sizes)
         decoded = _gather(token_bytes, token_place[found], token_size[found])
-        n = np.bincount(text, weights=sizes[use], minlength=len(texts)).astype(np.int64)
-        ends = np.cumsum(n)
-        byte_ends = np.append(0, np.cumsum(token_size[found]))
-        for end, size in zip(ends.tolist(), n.tolist()):
-            piece = decoded[byte_ends[end - size] : byte_ends[end]]
-            yield size, hashlib.sha256(found[end - size : end]).hexdigest(), hashlib.sha256(piece).hexdigest()
+        ends = np.append(0, np.cumsum(sizes))[np.append(0, ends)]
+        byte_ends = np.append(0, np.cumsum(token_size[found]))[ends]
+        for i in range(len(known_ids)):
+            own, piece = found[ends[i] : ends[i + 1]], decoded[byte_ends[i] : byte_ends[i + 1]]
+            yield len(own), hashlib.sha256(own).hexdigest(), hashlib.sha256(piece).hexdigest()
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to in _pieces(batch.column(1)):
+            for at, to in _pieces(pc.list_value_length(batch.column(1))):
                 rows = digests(batch.column(1)[at:to], batch.column(2)[at:to])
                 columns = [batch.column(0)[at:to], *map(pa.array, zip(*rows))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    marked = docs.select("doc_id", "text", rare_words("text").alias("rare"))
-    return merge(marked, "rare", nested=True).mapInArrow(finish, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    looked_up = docs.select("doc_id", "text").mapInArrow(look_up, "doc_id long, ids array<int>, rare array<array<long>>")
+    return merge(looked_up, "rare", nested=True).mapInArrow(finish, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
