@@ -75,6 +75,25 @@ def test_repeated_rows_and_rows_without_id_keep_their_text(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in repeats.remove_repeats(docs).collect()) == [(0, 0), (1, 0), (1, 0), (2, len(text.encode()))]
 
 
+def test_columns_of_the_input_survive_whatever_their_names(spark):
+    text = _words(5, 60)
+    names = ["windows", "cut", "found", "_found", "row", "kind"]
+    docs = spark.createDataFrame([(i, text, *names) for i in range(2)], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    cut = repeats.remove_repeats(docs).orderBy("doc_id").collect()
+    assert [r.n_removed for r in cut] == [0, len(text.encode())] and all(r[n] == n for r in cut for n in names)
+    tagged = personal.personal_data(docs, personal.SpanTagger()).collect()
+    assert all(r[n] == n and r.spans == [] for r in tagged for n in names)
+
+
+def test_operators_take_empty_tables(spark, word_tokenizer):
+    none = spark.createDataFrame([], DOCS)
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert repeats.remove_repeats(none).count() == simhash.near_duplicates(none).count() == 0
+    assert packing.packed_documents(none, word_tokenizer).count() == toxicity.score_toxicity(none, labels).count() == 0
+    assert piecewise.edit_fingerprints(none).count() == personal.personal_data(none, personal.train_on_rules(none)).count() == 0
+    assert byte_pairs.encode(none, {bytes([b]): b for b in range(256)} | {b"ab": 256}).count() == 0
+
+
 def test_simhash_groups_match_all_pairs(spark, docs, texts):
     draw = np.random.default_rng(2)
     values = list(draw.integers(0, 2**63, 300, dtype=np.uint64))

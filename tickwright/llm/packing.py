@@ -5,7 +5,8 @@ does not depend on the corpus. The configuration linear program asks how often t
 use each pattern of lengths that fits into a sequence. Multiplicative weights
 find a price for each length; a knapsack table over those prices finds the
 patterns worth using. Rounding then uses each pattern as often as the lengths
-that are left allow. Afterwards every piece takes its place by its rank among
+that are left allow. Towards the end only odd lengths are left; best fit places as
+few of the last pieces as it takes to save sequences. Afterwards every piece takes its place by its rank among
 the pieces of its length.
 """
 
@@ -25,6 +26,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 ROUNDS = 60
 STEP = 0.1
 RANK_GROUPS = 64
+SWITCHES = 32
+ALIKE = 0.01  # patterns whose prices differ by less than this share of a sequence count as equal
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int = 1) -> DataFrame:
@@ -67,7 +70,7 @@ def _pattern(first: int, lengths: np.ndarray, prices: np.ndarray, left: np.ndarr
         for i, used in uses.items():
             if i < n and used >= left[i]:
                 worth[i] = -1
-        i = n - 1 - int(worth.round(6)[::-1].argmax())  # of equals the longest: short pieces fill gaps later
+        i = int(np.flatnonzero(worth >= worth.max() - ALIKE)[-1])  # of almost equals the longest: short pieces fill gaps later
         if worth[i] < 0:
             break
         uses[i] = uses.get(i, 0) + 1
@@ -98,7 +101,8 @@ def solve_patterns(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> li
     prices = average / ROUNDS
 
     found: list[tuple[int, dict[int, int]]] = []
-    full, rest_then = 0, None
+    tokens = int(lengths @ left)
+    stages: list[tuple[int, np.ndarray]] = []  # patterns found so far and pieces left, every 1/SWITCHES of the tokens
     stale = 0
     while left.any():
         if stale == 0:
@@ -106,20 +110,25 @@ def solve_patterns(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> li
             part, cost, rest, stale = lengths[live], prices[live], left[live], 200
             best = _knapsack(part, cost, capacity)
         stale -= 1
+        if int(lengths @ left) * SWITCHES <= tokens * (SWITCHES - len(stages)):
+            stages.append((len(found), left.copy()))
         first = int(np.flatnonzero(rest)[-1])
         uses = _pattern(first, part, cost, rest, best, capacity)
-        if rest_then is None and sum(int(part[i]) * n for i, n in uses.items()) < capacity:
-            left[live] = rest
-            full, rest_then = len(found), left.copy()
         times = min(int(rest[i]) // n for i, n in uses.items())
         for i, n in uses.items():
             rest[i] -= times * n
         left[live] = rest
         found.append((times, {int(part[i]): n for i, n in uses.items()}))
-    if rest_then is not None:  # from the first gap on, best fit may waste less than rounding
-        other = found[:full] + best_fit(lengths, rest_then, capacity)
-        found = min(found, other, key=lambda patterns: sum(times for times, _ in patterns))
-    return found
+    least, best_found = -(-tokens // capacity), found
+    for done, rest in reversed(stages):
+        if _sequences(best_found) == least:
+            break
+        best_found = min(best_found, found[:done] + best_fit(lengths, rest, capacity), key=_sequences)
+    return best_found
+
+
+def _sequences(patterns: list[tuple[int, dict[int, int]]]) -> int:
+    return sum(times for times, _ in patterns)
 
 
 def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[int, dict[int, int]]]:

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.llm.columns import unused_name
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -286,8 +288,9 @@ def personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
         named = [[[dict(zip(("kind", "start", "stop"), s)) for s in spans] for spans in column] for column in zip(*found)] or [[], []]
         return pa.StructArray.from_arrays([pa.array(c, kind) for c in named], ["rules", "every"])
 
-    rows = docs.withColumn("_found", find("text"))
-    return rows.withColumns({"rule_spans": F.col("_found.rules"), "spans": F.col("_found.every")}).drop("_found")
+    found = unused_name(docs, "found")
+    rows = docs.withColumn(found, find("text"))
+    return rows.withColumns({"rule_spans": F.col(found)["rules"], "spans": F.col(found)["every"]}).drop(found)
 
 
 def redact(docs: DataFrame, tagger: SpanTagger) -> DataFrame:

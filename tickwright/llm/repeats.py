@@ -28,6 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.llm.columns import unused_name
+
 GRAM = 32
 BLOCK = 8
 PIECE = 1 << 18  # window starts handled at a time; bounds memory for very long texts
@@ -238,9 +240,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, characters: bool = False)
     already have these names are replaced.
     """
     known = docs.where("doc_id is not null")
-    windows = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("_windows"))
-    nothing = F.lit(None).cast(windows.schema["_windows"].dataType)
-    rows = known.join(windows, "doc_id", "left").unionByName(docs.where("doc_id is null").withColumn("_windows", nothing))
-    rows = rows.withColumn("_cut", _cut(length, characters)("text", "_windows"))
+    found, left = unused_name(docs, "windows"), unused_name(docs, "cut")
+    windows = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias(found))
+    nothing = F.lit(None).cast(windows.schema[found].dataType)
+    rows = known.join(windows, "doc_id", "left").unionByName(docs.where("doc_id is null").withColumn(found, nothing))
+    rows = rows.withColumn(left, _cut(length, characters)("text", found))
     names = ("kept", "n_bytes", "n_removed", "n_spans")
-    return rows.withColumns({n: F.col("_cut")[n] for n in names}).drop("_cut", "_windows")
+    return rows.withColumns({n: F.col(left)[n] for n in names}).drop(left, found)
