@@ -251,6 +251,19 @@ def test_toxicity_learns_many_rare_markers(spark):
     assert sum(scores[i] >= 0.5 for i in range(3100, 3200)) <= 5
 
 
+def test_calibrated_votes_are_probabilities():
+    draw = np.random.default_rng(9)
+    votes = draw.random(4000)
+    toxic = draw.random(4000) < 1 / (1 + np.exp(6 - 8 * votes))
+    curve = toxicity.Calibration(votes, toxic, np.ones(4000))
+    for low in np.arange(0, 1, 0.25):
+        own = (votes >= low) & (votes < low + 0.25)
+        assert abs(curve(votes[own]).mean() - toxic[own].mean()) < 0.03
+    apart = toxicity.Calibration(np.array([0.0] * 9 + [1.0]), np.arange(10) == 9, np.ones(10))
+    assert apart(np.array([0.0]))[0] < 0.2 < 0.5 < apart(np.array([1.0]))[0]
+    assert toxicity.Calibration(votes, votes < 0, votes)(votes) is votes
+
+
 def test_nearest_examples_are_those_of_brute_force():
     import pandas as pd
 

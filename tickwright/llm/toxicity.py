@@ -2,7 +2,8 @@
 
 A document is a TF-IDF vector over word beginnings and whole words that toxic
 examples use far more than others do. Its score is a vote of the examples with the
-highest cosine, weighted by it. The examples are a sparse inverted index in blocks:
+highest cosine, weighted by it, and a curve fitted to labelled documents that took no
+part in learning turns votes into probabilities. The examples are a sparse inverted index in blocks:
 for each term a block keeps its greatest weight, so the search skips every block
 that cannot hold a closer example and still finds the exact nearest ones.
 """
@@ -132,13 +133,44 @@ class ExampleIndex:
         return min(1.0, votes / (float(cosines.sum()) + DOUBT)), self.ids[rows].tolist()
 
 
+class Calibration:
+    """A logistic curve from votes to the probability of being toxic; without both kinds of rows, votes stay as they are."""
+
+    def __init__(self, votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray):
+        self.curve = None
+        if toxic.all() or not toxic.any():
+            return
+        target = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))  # never quite certain
+        rows, weights = np.column_stack((votes, np.ones(len(votes)))), weights / weights.sum()
+        self.curve = np.zeros(2)
+
+        def loss(curve: np.ndarray) -> float:
+            z = rows @ curve
+            return float(weights @ (np.logaddexp(0, z) - target * z))
+
+        for _ in range(100):
+            p = self._logistic(rows)
+            bend = (rows.T * (weights * p * (1 - p))) @ rows + 1e-9 * np.eye(2)
+            step = np.linalg.solve(bend, rows.T @ (weights * (p - target)))
+            while np.abs(step).max() > 1e-6 and loss(self.curve - step) > loss(self.curve):
+                step /= 2
+            self.curve = self.curve - step
+
+    def _logistic(self, rows: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(rows @ self.curve, -50, 50)))
+
+    def __call__(self, votes: np.ndarray) -> np.ndarray:
+        return votes if self.curve is None else self._logistic(np.column_stack((votes, np.ones(len(votes)))))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 6000) -> DataFrame:
     """Toxicity of every document: (doc_id, score from 0 to 1, evidence as the doc_ids of the nearest examples).
 
     ``labels`` has doc_id and toxic (0 or 1); at most about ``examples`` of them
-    are used, up to half of them toxic. How rare a term is, is counted over all
+    are used, up to half of them toxic. A fifth of those is kept aside to calibrate the
+    score, with each kind counting as much as it does in ``labels``. How rare a term is, is counted over all
     documents. A text without any telling term, such as an empty or NULL one,
-    gets the share of toxic documents among examples without one.
+    gets the score that fits the share of toxic documents among examples without one.
     """
     marked = labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null").dropDuplicates(["doc_id"])
     sizes = {bool(r["toxic"]): r["count"] for r in marked.groupBy("toxic").count().collect()}
@@ -148,8 +180,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 6000) ->
     drawn = marked.where(draw < share).limit(2 * examples)  # few enough to go to every task that reads texts
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").toPandas()
     sample = sample.drop_duplicates("doc_id").drop_duplicates("text").sort_values("doc_id")
-    toxic = sample["toxic"].to_numpy() == 1
-    terms = telling_terms(sample["text"].tolist(), toxic) if toxic.any() else []
+    sample["aside"] = np.random.default_rng(5).random(len(sample)) < 0.2
+    taught = sample[~sample["aside"]]
+    toxic = taught["toxic"].to_numpy() == 1
+    terms = telling_terms(taught["text"].tolist(), toxic) if toxic.any() else []
 
     counts = term_counts(docs, terms).checkpoint()
     total = counts.count()
@@ -157,14 +191,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 6000) ->
     rarity = np.array([1 + np.log((1 + total) / (1 + holding.get(t, 0))) for t in range(len(terms))])
     wanted = docs.sparkSession.createDataFrame(pd.DataFrame({"doc_id": sample["doc_id"].astype("int64")}), "doc_id long")
     vectors = counts.join(F.broadcast(wanted), "doc_id").dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id")
-    index = ExampleIndex(vectors, sample.set_index("doc_id")["toxic"].reindex(vectors["doc_id"]).to_numpy() == 1, rarity)
+    known = sample.set_index("doc_id").reindex(vectors["doc_id"])
+    toxic, aside = known["toxic"].to_numpy() == 1, known["aside"].to_numpy(dtype=bool)
+    index = ExampleIndex(vectors[~aside], toxic[~aside], rarity)
+    votes = np.array([index.score(np.array(t, dtype=np.int64), np.array(c))[0] for t, c in zip(vectors["terms"][aside], vectors["counts"][aside])])
+    calibrated = Calibration(votes, toxic[aside], np.where(toxic[aside], 1 / shares.get(True, 1), 1 / shares.get(False, 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
             found = [index.score(np.array(t, dtype=np.int64), np.array(c)) for t, c in pairs]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
+                [batch.column(0), pa.array(calibrated(np.array([s for s, _ in found], dtype=float))), pa.array([e for _, e in found], pa.list_(pa.int64()))],
                 ["doc_id", "score", "evidence"],
             )
 
