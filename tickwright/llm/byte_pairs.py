@@ -74,13 +74,16 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
             starts[at + 1] = False
             starts[at + 1 + size] = True
     first = np.flatnonzero(starts)
-    width = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
-    place = np.concatenate(([0], np.cumsum(width)))
+    data = whole.encode()
+    if len(data) == len(points):
+        place = np.arange(len(points) + 1)
+    else:  # where each character's first byte is
+        place = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
     first = first[: np.searchsorted(first, len(points))]
     offsets = np.append(place[first], place[-1])
-    words = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(whole.encode()))
+    words = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data))
     coded = words.dictionary_encode()
-    text = np.repeat(np.arange(len(texts)), sizes)[first]
+    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(first, np.append(0, np.cumsum(sizes)))))
     return text, coded.indices.to_numpy(), coded.dictionary
 
 
@@ -302,13 +305,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 1_000_000)
             out.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), lists))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.list_(pa.int64())))
 
-    tokens = sorted(ranks, key=ranks.get)
-    token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
-    token_place = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-    token_size = np.zeros_like(token_place)
-    numbers = np.array([ranks[t] for t in tokens])
-    token_size[numbers] = [len(t) for t in tokens]
-    token_place[numbers] = np.cumsum(token_size[numbers]) - token_size[numbers]
+    by_id = {rank: token for token, rank in ranks.items()}
+    token_bytes = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.large_binary())
 
     def digests(texts: pa.Array, merged: pa.Array) -> Iterator[tuple[int, str, str]]:
         text, code, words = split_words(texts)
@@ -322,10 +320,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 1_000_000)
         order = np.argsort(pairs)
         use[own] = len(words) + order[np.searchsorted(pairs[order], text[own] * len(words) + code[own])]
         found = _gather(ids, (np.cumsum(sizes) - sizes)[use], sizes[use])
-        decoded = _gather(token_bytes, token_place[found], token_size[found])
+        _, byte_ends, decoded = token_bytes.take(pa.array(found)).buffers()
+        byte_ends, decoded = np.frombuffer(byte_ends or bytes(8), np.int64), memoryview(decoded or b"")
         n = np.bincount(text, weights=sizes[use], minlength=len(texts)).astype(np.int64)
         ends = np.cumsum(n)
-        byte_ends = np.append(0, np.cumsum(token_size[found]))
         for end, size in zip(ends.tolist(), n.tolist()):
             piece = decoded[byte_ends[end - size] : byte_ends[end]]
             yield size, hashlib.sha256(found[end - size : end]).hexdigest(), hashlib.sha256(piece).hexdigest()
