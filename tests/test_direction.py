@@ -17,3 +17,5 @@ def test_learns_an_alternating_pattern_on_held_out_ticks(spark):
     n = got.count()
     right = got.where(F.col("predicted_up") == F.col("went_up")).count()
     assert n > 30 and right / n > 0.95
+    # Predictions read the examples that the model was fitted to; the series are not sorted again.
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.arithmetic import pct_change
 from tickwright.operators.series import CTX, DEFAULT_TARGET_ROWS, segment, with_context
+from tickwright.session import new_work_path
 
 LAGS = 3
 TRAIN_SHARE = 0.8
@@ -45,8 +46,14 @@ def next_move_predictions(ticks: DataFrame, lags: int = LAGS, train_share: float
 
     Returns held-out ticks with the predicted probability of an up move, the
     predicted and the actual direction. Features are standardised by the model.
+    Examples are written once below the work folder, because fitting reads them
+    several times.
     """
-    examples = direction_examples(ticks, lags, rows_at_most=rows_at_most)
+    spark = ticks.sparkSession
+    path = new_work_path(spark, "direction-examples")
+    found = direction_examples(ticks, lags, rows_at_most=rows_at_most)
+    found.drop("price").write.parquet(path)
+    examples = spark.read.schema(found.drop("price").schema).parquet(path)
     span = examples.select(F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi")).first()
     if span["lo"] is None:
         raise ValueError("no tick has enough history to learn from")
