@@ -278,6 +278,15 @@ def test_nearest_examples_are_those_of_brute_force():
         assert np.allclose(index.nearest(terms, counts)[1], np.sort(every)[::-1][:15], atol=1e-5)
 
 
+def test_usual_range_and_limit_count_every_labelled_document(spark):
+    # Invented statistics: 30,000 plain documents, and 60 at either end that a sample could lack.
+    words = F.when(F.col("id") < 60, 300).when(F.col("id") >= 30_060, 900).otherwise(600)
+    counts = spark.range(30_120).select(F.lit(100).cast("long").alias("n_words"), words.cast("long").alias("word_chars"), *[F.lit(0).cast("long").alias(c) for c in quality.COUNTS[2:]])
+    found = quality.usual_range(counts)
+    assert (found.low[0], found.high[0]) == (3.0, 9.0)
+    assert quality.calibrate(np.array([0.4, 0.5, 0.6]), np.array([980, 15, 5]), np.array([1, 0, 9])) == 0.5
+
+
 def test_quality_statistics_and_odd_tables(spark, docs):
     assert quality.measure("a b c\na b c\n# d")[:5] == (8, 8, 1, 1, 6)
     assert quality.measure(None)[:5] == (0, 0, 0, 0, 0)

@@ -21,6 +21,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 STATISTICS = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
 UPPER = bytes(range(65, 91))
 MARKS = b"!?=_~^+\\/{}[]"
+N_FEATURES = 7
+SCORE_STEPS = 10_000
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -81,10 +83,10 @@ def features(counts: np.ndarray) -> np.ndarray:
 
 
 class Deviation:
-    """How far each feature lies outside the range of nearly all usual rows, above or below; 0 within it."""
+    """How far each feature lies outside the range from ``low`` to ``high``, above or below; 0 within it."""
 
-    def __init__(self, usual: np.ndarray, outside: float = 0.001):
-        self.low, self.high = np.quantile(usual, [outside, 1 - outside], axis=0)
+    def __init__(self, low: np.ndarray, high: np.ndarray):
+        self.low, self.high = np.asarray(low), np.asarray(high)
         self.width = np.maximum(self.high - self.low, 1e-3)
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
@@ -93,7 +95,7 @@ class Deviation:
 
 
 class IsolationForest:
-    """Random trees over a sample; the shorter a row's path through them, the more unusual it is.
+    """Random trees, each over a few random rows; the shorter a row's path through them, the more unusual it is.
 
     Splits are drawn from a range that is wider than the sample's by 1 at both ends,
     so they also set apart values that the sample lacks.
@@ -141,45 +143,60 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.column) / max(self.usual, 1e-9))
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray, lost: float = 0.01) -> float:
-    """The score above which labelled documents are best told apart, losing at most a share ``lost`` of good ones."""
-    if not len(scores) or good.all() or not good.any():
+def calibrate(limits: np.ndarray, good: np.ndarray, poor: np.ndarray, lost: float = 0.01) -> float:
+    """The limit that tells labelled documents apart best, losing at most a share ``lost`` of good ones.
+
+    ``limits`` ascend; ``good`` and ``poor`` count the documents with scores up to each and above the one before.
+    """
+    if not good.sum() or not poor.sum():
         return float("inf")
-    limits = np.unique(scores)
-    kept_good = np.searchsorted(np.sort(scores[good]), limits, "right") / good.sum()
-    caught = 1 - np.searchsorted(np.sort(scores[~good]), limits, "right") / (~good).sum()
+    kept_good = np.cumsum(good) / good.sum()
+    caught = 1 - np.cumsum(poor) / poor.sum()
     gain = np.where(kept_good >= 1 - lost, caught + kept_good, -1)
     return float(limits[gain.argmax()])
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
+def usual_range(counts: DataFrame, outside: float = 0.001) -> Deviation | None:
+    """The range of each feature that all but a share ``outside`` of the rows keep to at either end; None without rows."""
+
+    @F.arrow_udf("array<double>")
+    def shares(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(features(np.column_stack([c.to_numpy() for c in columns]))), pa.list_(pa.float64()))
+
+    rows = counts.select(shares(*COUNTS).alias("f"))
+    ends = [F.percentile_approx(F.col("f")[i], [outside, 1 - outside], 100_000) for i in range(N_FEATURES)]
+    found = rows.agg(*ends).first()
+    return None if found[0] is None else Deviation(*np.array(found).T)
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 256) -> DataFrame:
     """Rule statistics of every document with base_failed, an anomaly score, and whether to keep it.
 
     A document fails the base rules with fewer than 50 words, or with over half of
     its words in repeated three-word windows. ``labels`` has doc_id and quality (1
-    is good). The forest and its threshold are fitted to at most about
-    ``sample_rows`` documents each; without labels of both kinds only the base
-    rules reject.
+    is good). What is usual and from which score on unusual means poor is
+    worked out from all labelled documents; without labels of both kinds only the
+    base rules reject. An isolation forest grows each tree from ``tree_rows``
+    random documents, drawn here from all that pass the base rules.
     """
     counts = rule_statistics(docs).checkpoint()
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     passed = counts.where(~failed)
-
-    def drawn(rows: DataFrame) -> DataFrame:
-        return rows.sample(min(1.0, sample_rows / max(rows.count(), 1)), seed=3).limit(2 * sample_rows)
-
-    sample = features(drawn(passed).select(*COUNTS).toPandas().to_numpy())
-    marked = drawn(passed.join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id")).toPandas()
-    known, good = features(marked[list(COUNTS)].to_numpy()), marked["quality"].to_numpy() == 1
-    usual = known[good] if good.any() else sample
-    deviation = Deviation(usual) if len(usual) else None
-    forest = IsolationForest(deviation(sample)) if len(sample) else None
-    limit = calibrate(forest.score(deviation(known)), good) if forest else float("inf")
+    marked = passed.join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id")
+    deviation = usual_range(marked.where("quality = 1")) or usual_range(passed)
+    share = min(1.0, 1.1 * trees * tree_rows / max(passed.count(), 1))
+    drawn = features(passed.sample(share, seed=3).select(*COUNTS).toPandas().to_numpy())
+    forest = IsolationForest(deviation(drawn), trees, tree_rows) if len(drawn) else None
 
     @F.arrow_udf("double")
     def anomaly(*columns: pa.Array) -> pa.Array:
         rows = np.column_stack([c.to_numpy() for c in columns])
         return pa.array(forest.score(deviation(features(rows))) if forest else np.zeros(len(rows)))
 
+    # Scores are counted in steps, so that any number of labelled documents gives a small table.
+    step = F.ceil(anomaly(*COUNTS) * SCORE_STEPS).alias("step")
+    scored = marked.select(step, (F.col("quality") == 1).cast("long").alias("good"))
+    told = scored.groupBy("step").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("poor")).orderBy("step").toPandas()
+    limit = calibrate(told["step"].to_numpy() / SCORE_STEPS, told["good"].to_numpy(), told["poor"].to_numpy())
     judged = counts.withColumn("base_failed", failed).withColumn("anomaly", anomaly(*COUNTS))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= F.lit(limit)))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.ceil(F.col("anomaly") * SCORE_STEPS) / SCORE_STEPS <= F.lit(limit)))
