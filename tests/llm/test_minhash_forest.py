@@ -67,6 +67,20 @@ def test_crowded_regions_are_cut_and_still_found(spark, monkeypatch):
     assert _found(minhash_forest.near_duplicates(table, piece_shingles=10_000)) == _plain_groups(docs)
 
 
+def test_partners_far_apart_in_a_crowded_region_are_found(spark, monkeypatch):
+    monkeypatch.setattr(minhash_forest, "FEW_SETS", 2)
+    draw = random.Random(13)
+    common = [f"c{i}" for i in range(1000)]
+    docs = []
+    for pair in range(12):  # any two texts overlap by almost 85%, and the two of a pair by a little more
+        for own in "ab":
+            docs.append(" ".join(common + [f"p{pair}w{i}" for i in range(10)] + [f"p{pair}{own}{i}" for i in range(80)]))
+    draw.shuffle(docs)
+    docs = list(enumerate(docs))
+    table = spark.createDataFrame([(*d, "own", 1) for d in docs], DOCS)
+    assert _found(minhash_forest.near_duplicates(table, piece_shingles=3_300)) == _plain_groups(docs)
+
+
 def test_links_at_the_limit_are_exact():
     whole = np.arange(1, 201, dtype=np.uint64) << np.uint64(55)
     sets = [whole, whole[:170], whole[:169], whole[100:]]

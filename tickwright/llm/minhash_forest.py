@@ -5,7 +5,9 @@ minimum hashes. Two sets with similarity s agree on the first k hashes of a tree
 with probability s**k, so sets that share a prefix there are candidates. Most
 regions of an order hold one or two sets, and a prefix of two hashes is enough.
 A crowded region is cut deeper, between neighbours with the longest common
-prefixes, until a task can hold a piece; the other trees cut it elsewhere.
+prefixes, until a task can hold a piece. That links most of a crowd. Sets of the
+region that are still in different groups are then compared across its pieces,
+block by block, so no pair that shares a region is left out.
 
 Within a region links are confirmed on the full sets. Equal sets are one from
 the start, and a set is not compared with one it is already linked to, so large
@@ -121,10 +123,16 @@ def _sets(words: int):
     return run
 
 
-def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the number of one in its group; sets whose overlap is ``percent`` or more of their union are linked."""
+def linked_sets(sets: list[np.ndarray], percent: int, groups: list | None = None) -> np.ndarray:
+    """For each set the number of one in its group; sets whose overlap is ``percent`` or more of their union are linked.
+
+    Sets with equal ``groups`` are linked from the start.
+    """
     label = np.arange(len(sets))
     by_size = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    if groups is not None:
+        first: dict = {}
+        label = np.array([first.setdefault(groups[i], at) for at, i in enumerate(by_size)])
     sizes = np.array([len(sets[i]) for i in by_size])
     _, flat = np.unique(np.concatenate([sets[i] for i in by_size]), return_inverse=True)
     codes = np.split(flat, np.cumsum(sizes)[:-1])
@@ -167,15 +175,16 @@ def _bins(sets: list[np.ndarray]) -> np.ndarray:
 def _links(percent: int):
     def run(rows: pa.Table) -> pa.Table:
         names = rows["name"].to_pylist()
-        label = linked_sets([np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()], percent)
+        groups = rows["component"].to_pylist() if "component" in rows.column_names else None
+        label = linked_sets([np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()], percent, groups)
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": pa.array([names[i] for i in linked], pa.binary()), "b": pa.array([names[label[i]] for i in linked], pa.binary())})
 
     return run
 
 
-def _regions(distinct: DataFrame, piece_shingles: int) -> DataFrame:
-    """Which sets to compare with each other: (region, piece, name), for every tree."""
+def _regions(distinct: DataFrame, piece_shingles: int) -> tuple[DataFrame, DataFrame | None]:
+    """Which sets to compare with each other: (region, piece, name), for every tree; and the sets of crowded regions, if any."""
     trees = F.array(
         *[
             F.struct(
@@ -193,10 +202,55 @@ def _regions(distinct: DataFrame, piece_shingles: int) -> DataFrame:
     crowded = rows.where(crowd)
     total = crowded.agg(F.sum("n_shingles")).first()[0] or 0
     if not total:
-        return whole
+        return whole, None
     # Ranges of the sorted order, so that a piece holds sets with long common prefixes.
     pieces = crowded.repartitionByRange(int(total // piece_shingles) + 1, "region", "rest", "name")
-    return whole.unionByName(pieces.select("region", F.spark_partition_id().alias("piece"), "name"))
+    pieces = pieces.select("region", F.spark_partition_id().alias("piece"), "name")
+    return whole.unionByName(pieces), crowded.select("region", "name", "n_shingles")
+
+
+def _blocks(rows: DataFrame, block_shingles: int) -> DataFrame:
+    """Rows with the ``block`` of their region that they fall into; a block holds sets of similar size."""
+    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    dealt = rows.repartitionByRange(int(total // block_shingles) + 1, "region", "n_shingles", "name")
+    return dealt.withColumn("block", F.spark_partition_id()).checkpoint()
+
+
+def _across_pieces(crowded: DataFrame, groups: DataFrame, percent: int, piece_shingles: int) -> DataFrame:
+    """What is left to compare in crowded regions: (region, piece, name, component).
+
+    Only links between different groups matter. So each set outside its region's
+    largest group is compared with all sets of the region that are of a size to
+    be linked, and a region that has become one group is done.
+    """
+    found = groups.select(F.col("vertex").alias("name"), "component")
+    members = crowded.join(found, "name", "left").withColumn("component", F.coalesce("component", "name")).checkpoint()
+    sizes = members.groupBy("region", "component").agg(F.sum("n_shingles").alias("n"))
+    largest = sizes.groupBy("region").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("groups"))
+    members = members.join(largest.where("groups > 1"), "region")
+    every = _blocks(members, piece_shingles // 2)
+    apart = _blocks(members.where("component != largest"), piece_shingles // 2)
+    ranges = [F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")]
+    a, b = apart.groupBy("region", "block").agg(*ranges).alias("a"), every.groupBy("region", "block").agg(*ranges).alias("b")
+    alike = (F.col("a.most") * 100 >= F.col("b.least") * percent) & (F.col("b.most") * 100 >= F.col("a.least") * percent)
+    pairs = a.join(b, (F.col("a.region") == F.col("b.region")) & alike).select(
+        "a.region", F.col("a.block").alias("_a"), F.col("b.block").alias("_b"), F.xxhash64("a.block", "b.block").alias("piece")
+    ).checkpoint()
+    sides = [
+        rows.join(pairs.withColumnRenamed(side, "block"), ["region", "block"]).select("region", "piece", "name", "component")
+        for rows, side in ((apart, "_a"), (every, "_b"))
+    ]
+    return sides[0].unionByName(sides[1]).distinct()
+
+
+def _linked_in_pieces(texts: DataFrame, distinct: DataFrame, pieces: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the sets of each piece of a region."""
+    pieces = pieces.checkpoint()
+    # Only sets that share a region are built again from a text.
+    sources = distinct.join(pieces.select("name").distinct(), "name").select(F.col("first").alias("doc_id")).checkpoint()
+    sources = F.broadcast(sources) if sources.count() <= BROADCAST_IDS else sources
+    sets = texts.join(sources, "doc_id", "left_semi").select("text").mapInArrow(_sets(words), "name binary, shingles binary")
+    return pieces.join(sets.dropDuplicates(["name"]), "name").groupBy("region", "piece").applyInArrow(_links(percent), "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 85, piece_shingles: int = PIECE_SHINGLES) -> DataFrame:
@@ -210,9 +264,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 85, piece_sh
     are rows without a doc_id, which have no component and are kept.
 
     A link at exactly 85% is missed with a probability of (1 - 0.85**2)**12,
-    under one in a million, and closer ones less often. That holds for regions of
-    up to ``piece_shingles`` shingles. In a larger one, each tree compares a set
-    with as many of its nearest neighbours in the tree's order.
+    under one in a million, and closer ones less often. A region of more than
+    ``piece_shingles`` shingles is compared in pieces of that size. Its work grows
+    with the square of its size only where its sets are not linked.
     """
     texts = docs.select("doc_id", "text")
     signed = texts.mapInArrow(_signatures(words), "doc_id long, name binary, n_shingles long, hashes array<long>").checkpoint()
@@ -220,13 +274,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 85, piece_sh
     distinct = named.groupBy("name").agg(
         F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("hashes").alias("hashes")
     ).checkpoint()
-    regions = _regions(distinct, piece_shingles).checkpoint()
-    # Only sets that share a region are built again from a text.
-    sources = distinct.join(regions.select("name").distinct(), "name").select(F.col("first").alias("doc_id")).checkpoint()
-    sources = F.broadcast(sources) if sources.count() <= BROADCAST_IDS else sources
-    sets = texts.join(sources, "doc_id", "left_semi").select("text").mapInArrow(_sets(words), "name binary, shingles binary")
-    links = regions.join(sets.dropDuplicates(["name"]), "name").groupBy("region", "piece").applyInArrow(_links(percent), "a binary, b binary")
-    groups = connected_components(links).withColumnRenamed("vertex", "name")
+    regions, crowded = _regions(distinct, piece_shingles)
+    links = _linked_in_pieces(texts, distinct, regions, words, percent)
+    groups = connected_components(links)
+    if crowded is not None:
+        groups = groups.checkpoint()
+        across = _linked_in_pieces(texts, distinct, _across_pieces(crowded, groups, percent, piece_shingles), words, percent)
+        groups = connected_components(groups.select(F.col("vertex").alias("a"), F.col("component").alias("b")).unionByName(across))
+    groups = groups.withColumnRenamed("vertex", "name")
     linked = distinct.select("name", "first").join(groups, "name")
     smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     found = distinct.select("name", "first").join(linked.join(smallest, "component").select("name", "component_id"), "name", "left")
