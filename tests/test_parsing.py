@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tickwright.operators.clean import clean_ticks, tick_counts
 from tickwright.functions.parsing import has_quote, parse_price, parse_timestamp
 
 PRICES = [
@@ -87,3 +88,16 @@ def test_utc_texts_ignore_the_session_zone(spark):
         assert row.x == "2025-06-11 04:00:17.000123+00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_valid_ticks_parse_each_price_once_to_filter_and_once_to_keep(spark):
+    raw = spark.createDataFrame([("AUSDT", p, None) for p in ("1.5", "0", "-1", "NaN", "Infinity", None)], "symbol string, price string, timestamp string")
+    # The random filter keeps the plan from being worked out in advance.
+    ticks = clean_ticks(raw.where("length(symbol) > rand()"))
+    assert ticks._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 2
+    assert sorted(r.price for r in ticks.collect()) == [1.5, float("inf")]
+
+
+def test_possible_ticks_are_counted_from_symbols_alone(spark):
+    raw = spark.createDataFrame([("AUSDT", "1", None), ("AUSDT", "x", None), ("AEUR", "1", None)], "symbol string, price string, timestamp string")
+    assert [tuple(r) for r in tick_counts(raw).collect()] == [("AUSDT", 2)]
