@@ -44,10 +44,11 @@ def series_gaps(
     min_gap_hours: float = 2.0,
     target_rows: int = DEFAULT_TARGET_ROWS,
     rows_at_most: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Holes longer than ``min_gap_hours`` between consecutive distinct timestamps of a symbol."""
     instants = processed.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp").distinct()
-    sdf = segment(instants, price=None, target_rows=target_rows, rows_at_most=rows_at_most)
+    sdf = segment(instants, price=None, target_rows=target_rows, rows_at_most=rows_at_most, sizes=sizes)
     rows = with_context(sdf, 1, ["timestamp"])
     prev = F.lag("timestamp").over(sdf.window())
     gaps = rows.select("symbol", prev.alias("gap_start"), F.col("timestamp").alias("gap_end"), CTX).where(
