@@ -67,7 +67,9 @@ def moving_average_crossovers(
     return marked.where(~F.col(CTX) & F.col("direction").isNotNull()).drop(CTX)
 
 
-def as_of_prices(events: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None) -> DataFrame:
+def as_of_prices(
+    events: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
     """For every question in ``events``, the symbol's newest tick at or before its time, as ``ref``.
 
     An as-of lookup without a join. ``events`` holds ticks and questions alike,
@@ -78,7 +80,7 @@ def as_of_prices(events: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, rows
     questions stay.
     """
     rows = events.withColumn("_asks", F.col("tick").isNull().cast("int"))
-    sdf = segment(rows, ts="at", price="_asks", target_rows=target_rows, rows_at_most=rows_at_most)
+    sdf = segment(rows, ts="at", price="_asks", target_rows=target_rows, rows_at_most=rows_at_most, sizes=sizes)
     w = sdf.window().rowsBetween(Window.unboundedPreceding, 0)
     local = sdf.df.withColumn("ref", F.max("tick").over(w)).where("_asks = 1")
     carry = segment_carry(sdf, {"_carry": (F.max("tick"), "max")})
@@ -92,11 +94,13 @@ def rolling_24h_change(
     target_rows: int = DEFAULT_TARGET_ROWS,
     lookback_us: int = DAY_US,
     rows_at_most: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Percent change from the symbol's last price at least 24 hours earlier.
 
     Read once, every tick becomes a tick at its own time and a question about
-    its time minus 24 hours.
+    its time minus 24 hours. ``rows_at_most`` bounds both together, ``sizes``
+    the ticks per symbol.
     """
     us = F.unix_micros("timestamp")
     tick = F.struct(us.alias("us"), F.col("price").alias("price"))
@@ -106,7 +110,8 @@ def rolling_24h_change(
         F.struct(F.timestamp_micros(us - F.lit(lookback_us)).alias("at"), nothing.alias("tick")),
     )
     events = ticks.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp", "price", F.inline(roles))
-    found = as_of_prices(events, target_rows=target_rows, rows_at_most=rows_at_most)
+    doubled = None if sizes is None else sizes.select("symbol", (F.col("count") * 2).alias("count"))
+    found = as_of_prices(events, target_rows=target_rows, rows_at_most=rows_at_most, sizes=doubled)
     return found.select(
         "symbol",
         "timestamp",
@@ -191,7 +196,11 @@ def _ema_of_segments(alpha: float):
 
 
 def exponential_moving_average(
-    processed: DataFrame, periods: int = 5, target_rows: int = DEFAULT_TARGET_ROWS, rows_at_most: int | None = None
+    processed: DataFrame,
+    periods: int = 5,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    rows_at_most: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """EMA of price per symbol with alpha = 2 / (periods + 1), seeded with the first price.
 
@@ -201,7 +210,7 @@ def exponential_moving_average(
     chained over its few segments. An infinite price keeps the average infinite.
     """
     alpha = 2.0 / (periods + 1)
-    sdf = segment(processed.select("symbol", "timestamp", "price"), target_rows=target_rows, rows_at_most=rows_at_most)
+    sdf = segment(processed.select("symbol", "timestamp", "price"), target_rows=target_rows, rows_at_most=rows_at_most, sizes=sizes)
     rows = sdf.df
     if sdf.hot is None:
         rows = rows.withColumn("_first", F.lit(True))
