@@ -54,6 +54,7 @@ TIMES = [
     ("2025-06-11", None),
     ("2025-02-30 01:00:00", None),
     ("2025-06-11 04:00:17.1234567Z", None),
+    ("2025-06-11 04:00:17+00:00\n", None),
     (None, None),
 ]
 
@@ -101,3 +102,12 @@ def test_valid_ticks_parse_each_price_once_to_filter_and_once_to_keep(spark):
 def test_possible_ticks_are_counted_from_symbols_alone(spark):
     raw = spark.createDataFrame([("AUSDT", "1", None), ("AUSDT", "x", None), ("AEUR", "1", None)], "symbol string, price string, timestamp string")
     assert [tuple(r) for r in tick_counts(raw).collect()] == [("AUSDT", 2)]
+
+
+def test_filters_on_the_time_do_not_parse_it_again(spark):
+    raw = spark.createDataFrame([("AUSDT", "1.5", "2025-06-11 04:00:17Z"), ("AUSDT", "2.5", "no time")], "symbol string, price string, timestamp string")
+    # The random filter keeps the plan from being worked out in advance.
+    ticks = clean_ticks(raw.where("length(symbol) > rand()")).where("timestamp is not null")
+    assert [r.price for r in ticks.collect()] == [1.5]
+    plan = ticks._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and not any("RLIKE" in step for step in plan.splitlines() if "Filter" in step)
