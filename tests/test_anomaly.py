@@ -36,3 +36,16 @@ def test_short_series_are_judged_too(spark):
     assert sorted((r.symbol, r.price) for r in found) == [("SHORTUSDT", 1_000_000.0), ("ZEROUSDT", 5.0)]
     alone = price_jumps(spark.createDataFrame(rows[-1:], columns)).collect()
     assert [(r.symbol, r.score) for r in alone] == [("ZEROUSDT", float("inf"))]
+
+
+def test_ranges_are_sent_to_the_ticks(spark):
+    # Invented ticks; a join by pair would bring all ticks of one pair into one task.
+    rows = [("AUSDT", dt.datetime(2025, 1, 1, i), 2.0 + i, 1.0 + i, 10.0) for i in range(5)]
+    ticks = spark.createDataFrame(rows, "symbol string, timestamp timestamp, price double, previous_price double, price_change_pct double")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = price_jumps(ticks)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -47,7 +47,8 @@ def price_jumps(processed: DataFrame, fence_iqrs: float = FENCE_IQRS, min_change
     """Ticks whose percent change falls outside their pair's fences, or is NaN or infinite.
 
     ``score`` is the distance beyond the nearer fence in interquartile ranges
-    (infinite for non-finite changes or a zero range).
+    (infinite for non-finite changes or a zero range). The ranges, one row per
+    pair, are sent to the ticks, so that a dominant pair's ticks stay spread out.
     """
     ranges = change_ranges(processed, fence_iqrs, min_changes)
     chg = F.col("price_change_pct")
@@ -56,7 +57,7 @@ def price_jumps(processed: DataFrame, fence_iqrs: float = FENCE_IQRS, min_change
     score = F.when(non_finite | (F.col("iqr") == 0), F.lit(float("inf"))).otherwise(beyond / F.col("iqr"))
     return (
         processed.where(chg.isNotNull())
-        .join(ranges, "symbol", "left")
+        .join(F.broadcast(ranges), "symbol", "left")
         .where(non_finite | (chg < F.col("lower_fence")) | (chg > F.col("upper_fence")))
         .select("symbol", "timestamp", "price", "previous_price", "price_change_pct", "lower_fence", "upper_fence", score.alias("score"))
     )
