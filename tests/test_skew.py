@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tickwright.functions.parsing import parsed_once
 from tickwright.operators.indicators import add_indicators
 from tickwright.operators.series import SEG, segment, with_context
 
@@ -41,3 +42,13 @@ def test_hot_symbol_results_equal_one_window(spark):
     split = add_indicators(feed, target_rows=3_000)
     whole = add_indicators(feed, target_rows=10**9)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+
+
+def test_other_symbols_times_are_not_parsed_to_cut_a_long_series(spark):
+    # Invented ticks: one long series, and a short one whose time raises an error when it is worked out.
+    rows = spark.range(40).select(F.when(F.col("id") < 39, "LONGUSDT").otherwise("SHORTUSDT").alias("symbol"), "id")
+    bad = F.when(F.col("symbol") == "SHORTUSDT", F.raise_error(F.lit("parsed"))).otherwise(F.timestamp_seconds("id"))
+    ticks = rows.select("symbol", parsed_once(timestamp=bad), F.lit(1.0).cast("float").alias("price"))
+    sizes = spark.createDataFrame([("LONGUSDT", 39), ("SHORTUSDT", 1)], "symbol string, count long")
+    cut = segment(ticks, target_rows=10, sizes=sizes)
+    assert cut.split_rows(cut.df).select(SEG).distinct().count() == 4
